@@ -11,7 +11,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_EPOCH = F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
+def _epoch() -> Column:
+    return F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
 
 # Weekday numbers as returned by ``weekday()``: Monday = 0 ... Sunday = 6.
 MONDAY, THURSDAY, FRIDAY, SATURDAY, SUNDAY = 0, 3, 4, 5, 6
@@ -22,12 +23,12 @@ WEEKDAY_NAMES = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturd
 
 def epoch_to_ts(col: Column) -> Column:
     """Epoch seconds to the UTC wall-clock ``timestamp_ntz`` (0 -> 1970-01-01 00:00:00)."""
-    return F.timestamp_add("SECOND", col, _EPOCH)
+    return F.timestamp_add("SECOND", col, _epoch())
 
 
 def ts_to_epoch(col: Column) -> Column:
     """Inverse of :func:`epoch_to_ts`."""
-    return F.timestamp_diff("SECOND", _EPOCH, col)
+    return F.timestamp_diff("SECOND", _epoch(), col)
 
 
 def mothers_day(year: Column) -> Column:

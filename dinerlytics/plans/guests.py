@@ -613,8 +613,8 @@ SELECT loyalty_user_id, count(*) FILTER (WHERE state = 'Cancelled') AS Cancelled
   count(*) FILTER (WHERE state = 'No Show') AS No_Show_visits
 FROM reservations WHERE ordinal = 1 AND state IN ('Cancelled', 'No Show') GROUP BY ALL"""
 
-RESERVATION_VIEW_SQL = (
-    _WITH_FACT
+RESERVATION_VIEW_CTES = (
+    VISIT_FACT_CTES
     + _GAPS_CTE
     + ","
     + ITEM_LINES_CTE
@@ -623,11 +623,14 @@ RESERVATION_VIEW_SQL = (
     + """),
 uv AS (SELECT loyalty_user_id, CASE WHEN count(*) > 1 THEN 'yes' ELSE 'no' END AS has_repeated FROM fact
        WHERE loyalty_user_id IN (SELECT f.loyalty_user_id FROM fact f JOIN piv USING (loyalty_reservation_id))
-       GROUP BY ALL)
+       GROUP BY ALL),
+rv AS (
 SELECT f.* EXCLUDE (open_s, code_min),
   CASE WHEN f.code_min IN ('Anniversary', 'Birthday') THEN f.code_min ELSE 'Other' END AS code,
   p.* EXCLUDE (loyalty_reservation_id), g.which_visit, g.days_bt_visits, uv.has_repeated
 FROM fact f JOIN piv p USING (loyalty_reservation_id)
 JOIN gaps g ON g.loyalty_reservation_id = f.loyalty_reservation_id AND g.loyalty_user_id = f.loyalty_user_id
-LEFT JOIN uv ON uv.loyalty_user_id = f.loyalty_user_id"""
+LEFT JOIN uv ON uv.loyalty_user_id = f.loyalty_user_id)"""
 )
+
+RESERVATION_VIEW_SQL = "WITH " + RESERVATION_VIEW_CTES + "\nSELECT * FROM rv"
