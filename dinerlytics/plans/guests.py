@@ -286,7 +286,11 @@ def user_view(reservations: DataFrame, pos: DataFrame, items: DataFrame) -> Data
     are kept out of the view (see :func:`favourites`) so that it stays one row
     per guest.
     """
-    rows = visit_rows(reservations, pos)
+    return user_view_from_rows(visit_rows(reservations, pos), reservations, items)
+
+
+def user_view_from_rows(rows: DataFrame, reservations: DataFrame, items: DataFrame) -> DataFrame:
+    """:func:`user_view` over visit rows that were already built (and maybe stored)."""
     fact = with_fact_columns(rows)
     parts = [
         user_aggregates(fact),
@@ -342,7 +346,12 @@ def reservation_view(reservations: DataFrame, pos: DataFrame, items: DataFrame)
     has_repeated is 'yes' exactly when the guest has more than one visit; the
     flag is therefore taken from the same per-guest window as the visit number.
     """
-    fact = visit_order(visit_fact_full(reservations, pos))
+    return reservation_view_from_rows(visit_rows(reservations, pos), items)
+
+
+def reservation_view_from_rows(rows: DataFrame, items: DataFrame) -> DataFrame:
+    """:func:`reservation_view` over visit rows that were already built."""
+    fact = visit_order(with_fact_columns(rows))
     fact = fact.withColumns(
         {
             "code": recode_occasion(F.col("code_min")),
