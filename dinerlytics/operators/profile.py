@@ -31,7 +31,8 @@ def plain_text(col: Column, dtype: T.DataType) -> Column:
     """A value as text; fractional numbers in plain decimal form (no exponent)."""
     if isinstance(dtype, (T.FloatType, T.DoubleType)):
         fixed = F.regexp_replace(F.format_string("%.10f", col), "0+$", "")
-        return F.when(fixed.endswith("."), F.concat(fixed, F.lit("0"))).otherwise(fixed)
+        text = F.when(fixed.endswith("."), F.concat(fixed, F.lit("0"))).otherwise(fixed)
+        return F.when(col.isNotNull() & ~F.isnan(col), text)
     return col.cast("string")
 
 

@@ -72,7 +72,8 @@ def pair_moments(df: DataFrame, features: Sequence[str]):
 
     cols = []
     for i, f in enumerate(features):
-        v = F.col(f).cast("double")
+        raw = F.col(f).cast("double")
+        v = F.when(~F.isnan(raw), raw)  # NaN counts as missing
         cols += [
             F.when(v.isNotNull(), F.lit(1.0)).otherwise(F.lit(0.0)).alias(f"m{i}"),
             F.coalesce(v, F.lit(0.0)).alias(f"x{i}"),
