@@ -26,7 +26,7 @@ from dinerlytics.operators.stats import (
     scaled_columns,
 )
 from dinerlytics.plans.guests import user_view
-from dinerlytics.session import new_run_dir
+from dinerlytics.session import checkpointed, new_run_dir
 from dinerlytics.sources.tables import read_raw, typed_items, write_table
 
 GUEST = "loyalty_user_id"
@@ -224,7 +224,7 @@ def guest_view(spark: SparkSession, data_dir: str) -> DataFrame:
         read_raw(spark, data_dir, "pos"),
         typed_items(read_raw(spark, data_dir, "pos_items")),
     )
-    return view.checkpoint()
+    return checkpointed(view)
 
 
 def _prepared(spark, data_dir):
@@ -235,8 +235,8 @@ def _prepared(spark, data_dir):
 
 def _assigned(spark, data_dir, k=K_ALL):
     view, feats = _prepared(spark, data_dir)
-    pts = points(view, feats).checkpoint()
-    assign = kmeans_users(pts, k).checkpoint()
+    pts = checkpointed(points(view, feats))
+    assign = checkpointed(kmeans_users(pts, k))
     return view, feats, pts, assign
 
 
@@ -270,7 +270,7 @@ def run_corr_summary(spark, data_dir):
 
 def run_correlated_columns(spark, data_dir, cutoffs=(CLUSTER_CUTOFF, 0.9)):
     view, feats = _prepared(spark, data_dir)
-    pairs = corr_pairs(view, feats).checkpoint()
+    pairs = checkpointed(corr_pairs(view, feats))
     return reduce(DataFrame.unionByName, [correlated_columns(spark, pairs, feats, c) for c in cutoffs])
 
 
@@ -281,7 +281,7 @@ def run_scaled_features(spark, data_dir):
 
 def run_kmeans_elbow(spark, data_dir):
     view, feats = _prepared(spark, data_dir)
-    pts = points(view, feats).checkpoint()
+    pts = checkpointed(points(view, feats))
     return kmeans_elbow(spark, pts, feats)
 
 
@@ -339,13 +339,13 @@ def run_guest_clusters(spark: SparkSession, data_dir: str, out_dir: str | None =
     results = []
     for name, (members, k) in groups.items():
         feats = retained_features(members)
-        pairs = corr_pairs(members, feats).checkpoint()
+        pairs = checkpointed(corr_pairs(members, feats))
         dropped = {
             r["feature"] for r in correlated_columns(spark, pairs, feats, CLUSTER_CUTOFF).filter("dropped").collect()
         }
         kept = [f for f in feats if f not in dropped]
-        pts = points(members, kept).checkpoint()
-        assign = kmeans_users(pts, k).checkpoint()
+        pts = checkpointed(points(members, kept))
+        assign = checkpointed(kmeans_users(pts, k))
         cv = clustered(members, assign)
         write_table(cv, f"{out}/{name}/clustered_guests")
         for prof in (cluster_revenue, cluster_extremes, cluster_by_month, cluster_by_hour, cluster_holidays,

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dinerlytics.functions.text import clean_name, recode_occasion
+from dinerlytics.session import checkpointed
 from dinerlytics.functions.time import LEGACY_RULES, epoch_to_ts
 from dinerlytics.plans.visits import (
     BOOKING,
@@ -61,6 +62,16 @@ def pivot_names(categories=ITEM_CATEGORIES) -> list[str]:
     return [f"{clean_name(c)}_spend" for c in categories] + [f"{clean_name(c)}_qty" for c in categories]
 
 
+def guest_partitioned(rows: DataFrame) -> DataFrame:
+    """Visit rows hash-partitioned by guest and checkpointed to the shared folder.
+
+    Every per-guest aggregation, window and join downstream then reuses this
+    partitioning instead of shuffling the visit rows again.
+    """
+    n = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return checkpointed(rows.repartition(n, GUEST))
+
+
 # Per-guest aggregates --------------------------------------------------------------
 
 
@@ -286,7 +297,7 @@ def user_view(reservations: DataFrame, pos: DataFrame, items: DataFrame) -> Data
     are kept out of the view (see :func:`favourites`) so that it stays one row
     per guest.
     """
-    return user_view_from_rows(visit_rows(reservations, pos), reservations, items)
+    return user_view_from_rows(guest_partitioned(visit_rows(reservations, pos)), reservations, items)
 
 
 def user_view_from_rows(rows: DataFrame, reservations: DataFrame, items: DataFrame) -> DataFrame:
@@ -346,7 +357,7 @@ def reservation_view(reservations: DataFrame, pos: DataFrame, items: DataFrame)
     has_repeated is 'yes' exactly when the guest has more than one visit; the
     flag is therefore taken from the same per-guest window as the visit number.
     """
-    return reservation_view_from_rows(visit_rows(reservations, pos), items)
+    return reservation_view_from_rows(guest_partitioned(visit_rows(reservations, pos)), items)
 
 
 def reservation_view_from_rows(rows: DataFrame, items: DataFrame) -> DataFrame:

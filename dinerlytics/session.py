@@ -44,3 +44,22 @@ def shared_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder below the shared folder for one run of a job."""
     return f"{shared_dir(spark)}/dinerlytics/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def checkpointed(df):
+    """Reliable checkpoint of ``df`` into the shared folder (cuts lineage, keeps partitioning).
+
+    Adaptive execution is paused while the checkpoint is written: under it
+    the checkpointed data would forget its hash partitioning, and every later
+    aggregation on the same key would shuffle the data again.
+    """
+    spark = df.sparkSession
+    if spark.sparkContext.getCheckpointDir() is None:
+        shared_dir(spark)
+    key = "spark.sql.adaptive.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        spark.conf.set(key, before)
