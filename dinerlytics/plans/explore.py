@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from dinerlytics.operators.profile import column_profile, duplicate_rows, labelled_bins, null_counts, numeric_summary
 from dinerlytics.sources.tables import read_raw, typed_items
+from dinerlytics.plans.guests import ITEM_LINES_CTE
 
 RAW_TABLES = ("reservations", "pos", "pos_items")
 # Left-closed party-size bin starts; the last bin is open.
@@ -201,8 +202,6 @@ def run_ordinal_filter(spark, data_dir):
 
 # Reference SQL (DuckDB dialect) over the raw exports --------------------------------
 
-from dinerlytics.plans.guests import ITEM_LINES_CTE  # noqa: E402
-
 _CUR_R = "(SELECT * FROM reservations WHERE ordinal = 1)"
 _CUR_P = "(SELECT * FROM pos WHERE ordinal IS NULL OR ordinal = 1)"
 _ITEMS = "WITH " + ITEM_LINES_CTE

@@ -27,6 +27,7 @@ from dinerlytics.plans.visits import (
     with_fact_columns,
 )
 from dinerlytics.sources.tables import read_raw, typed_items
+from dinerlytics.plans.visits import VISIT_FACT_CTES
 
 # Item categories of the ticket lines, in report order.
 ITEM_CATEGORIES = ("Food", "Beverage", "Wine", "Liquor/Beer", "Reserve Wine", "Misc", "Retail", "Events")
@@ -484,8 +485,6 @@ def run_reservation_view(spark: SparkSession, data_dir: str, out_dir: str | None
 
 # Reference SQL (DuckDB dialect) over the raw exports --------------------------------
 
-from dinerlytics.plans.visits import VISIT_FACT_CTES  # noqa: E402
-
 _WITH_FACT = "WITH " + VISIT_FACT_CTES
 
 USER_AGGREGATES_SQL = _WITH_FACT + """

@@ -23,6 +23,7 @@ from dinerlytics.operators.reports import (
 from dinerlytics.plans.guests import ITEM_CATEGORIES, reservation_view
 from dinerlytics.functions.text import clean_name
 from dinerlytics.sources.tables import read_raw, typed_items
+from dinerlytics.plans.guests import RESERVATION_VIEW_CTES
 
 REPEAT = "has_repeated"
 OUTSIDE_TOP = "Outside Top 20"
@@ -481,8 +482,6 @@ def run_box_category_spend(spark, data_dir):
 
 # Reference SQL (DuckDB dialect) over the raw exports --------------------------------
 
-from dinerlytics.plans.guests import RESERVATION_VIEW_CTES  # noqa: E402
-
 LABELLED_VIEW_CTES = RESERVATION_VIEW_CTES + """,
 lv AS (SELECT *,
   CASE WHEN weekday_visit = 1 THEN 'Weekday' ELSE 'Weekend' END AS time_of_week,

@@ -20,6 +20,7 @@ from dinerlytics.plans.explore import current_tickets
 from dinerlytics.plans.visits import BOOKING, visit_fact
 from dinerlytics.sources.tables import POS_SCHEMA
 from dinerlytics.streaming.store import current, read_batches, write_batch
+from dinerlytics.plans.visits import VISIT_FACT_CTES
 
 BUCKETS = 64
 LATENESS = "22 days"  # at least the 21 days tickets may arrive late
@@ -144,8 +145,6 @@ def run_live_hourly_revenue(spark: SparkSession, data_dir: str, out_dir: str | N
     return live_hourly_revenue(spark, out).select("window_start", "tickets", "spend", "discount", "walk_ins")
 
 
-from dinerlytics.plans.visits import VISIT_FACT_CTES  # noqa: E402
-
 LIVE_VISIT_FACT_SQL = "WITH " + VISIT_FACT_CTES + (
     "\nSELECT loyalty_user_id, loyalty_reservation_id, discount, spend, cover_count, open_date FROM fact"
 )
