@@ -35,6 +35,8 @@ ITEM_CATEGORIES = ("Food", "Beverage", "Wine", "Liquor/Beer", "Reserve Wine", "M
 LOYALTY_CATEGORIES = ("Bar", "Food", "Non-Alcoholic", "Other", "Wine")
 # Booking states counted per guest.
 COUNTED_STATES = ("Cancelled", "No Show")
+# Column of :func:`guest_ordered` rows naming the slice a row belongs to.
+SLICE = "_slice"
 
 MEASURES = {
     "party_size": "party_size",
@@ -63,14 +65,22 @@ def pivot_names(categories=ITEM_CATEGORIES) -> list[str]:
     return [f"{clean_name(c)}_spend" for c in categories] + [f"{clean_name(c)}_qty" for c in categories]
 
 
-def guest_partitioned(rows: DataFrame) -> DataFrame:
-    """Visit rows hash-partitioned by guest and checkpointed to the shared folder.
+def guest_ordered(rows: DataFrame) -> DataFrame:
+    """Visit rows range-partitioned on (guest, open time, booking), cut into slices, checkpointed.
 
-    Every per-guest aggregation, window and join downstream then reuses this
-    partitioning instead of shuffling the visit rows again.
+    The range bounds are sampled over the whole key, so a guest holding a
+    large share of all visits is cut into several consecutive slices instead
+    of landing in one task; ``_slice`` (the partition index) orders a guest's
+    slices in time. The checkpoint in the shared folder fixes the slices for
+    every later use, including recomputation after an executor is lost.
+    Per-guest aggregations over these rows still aggregate partially before
+    their exchange, so no task ever holds all rows of one guest.
     """
     n = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return checkpointed(rows.repartition(n, GUEST))
+    ranged = rows.repartitionByRange(n, GUEST, "open_s", BOOKING).withColumn(SLICE, F.spark_partition_id())
+    # Stored hash-partitioned on (guest, slice): the per-slice windows,
+    # counts and joins of visit_order then need no further exchange.
+    return checkpointed(ranged.repartition(n, GUEST, SLICE))
 
 
 # Per-guest aggregates --------------------------------------------------------------
@@ -142,10 +152,11 @@ def last_visit(fact: DataFrame) -> DataFrame:
 
 def first_visit_all_ties(fact: DataFrame) -> DataFrame:
     """Every fact row at its guest's earliest open time (ties all kept)."""
-    w = Window.partitionBy(GUEST)
+    # Joining on (guest, time) rather than a window over the guest spreads a
+    # guest with very many visits over many tasks.
+    firsts = fact.groupBy(GUEST).agg(F.min("open_date").alias("open_date"))
     return (
-        fact.withColumn("_first", F.min("open_date").over(w))
-        .filter(F.col("open_date") == F.col("_first"))
+        fact.join(firsts, [GUEST, "open_date"])
         .select(
             GUEST,
             BOOKING,
@@ -161,15 +172,35 @@ def visit_order(rows: DataFrame) -> DataFrame:
 
     Each guest's rows are ordered by open time, ties by booking id; the gap is
     in fractional days and 0 for the first visit.
+
+    Numbering runs per slice of :func:`guest_ordered` rows, never over all rows
+    of a guest at once: a small per (guest, slice) table of row counts and last
+    open times gives each slice the number of the guest's earlier visits and
+    the open time just before it.
     """
-    w = Window.partitionBy(GUEST).orderBy("open_s", BOOKING)
-    prev = F.lag("open_s").over(w)
-    return rows.withColumns(
-        {
-            "which_visit": F.row_number().over(w),
-            "days_bt_visits": F.coalesce((F.col("open_s") - prev) / F.lit(86400.0), F.lit(0.0)),
-            "n_visits": F.count(F.lit(1)).over(Window.partitionBy(GUEST)),
-        }
+    if SLICE not in rows.columns:
+        rows = guest_ordered(rows)
+    w = Window.partitionBy(GUEST, SLICE).orderBy("open_s", BOOKING)
+    local = rows.withColumns({"_rn": F.row_number().over(w), "_prev": F.lag("open_s").over(w)})
+    per_slice = rows.groupBy(GUEST, SLICE).agg(F.count(F.lit(1)).alias("_n"), F.max("open_s").alias("_last"))
+    by_guest = Window.partitionBy(GUEST).orderBy(SLICE)
+    offsets = per_slice.select(
+        GUEST,
+        SLICE,
+        F.coalesce(F.sum("_n").over(by_guest.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_before"),
+        F.lag("_last").over(by_guest).alias("_last_before"),
+        F.sum("_n").over(Window.partitionBy(GUEST)).alias("n_visits"),
+    )
+    prev = F.coalesce(F.col("_prev"), F.col("_last_before"))
+    return (
+        local.join(offsets, [GUEST, SLICE])
+        .withColumns(
+            {
+                "which_visit": (F.col("_before") + F.col("_rn")).cast("int"),
+                "days_bt_visits": F.coalesce((F.col("open_s") - prev) / F.lit(86400.0), F.lit(0.0)),
+            }
+        )
+        .drop("_rn", "_prev", "_before", "_last_before", SLICE)
     )
 
 
@@ -298,7 +329,7 @@ def user_view(reservations: DataFrame, pos: DataFrame, items: DataFrame) -> Data
     are kept out of the view (see :func:`favourites`) so that it stays one row
     per guest.
     """
-    return user_view_from_rows(guest_partitioned(visit_rows(reservations, pos)), reservations, items)
+    return user_view_from_rows(guest_ordered(visit_rows(reservations, pos)), reservations, items)
 
 
 def user_view_from_rows(rows: DataFrame, reservations: DataFrame, items: DataFrame) -> DataFrame:
@@ -358,7 +389,7 @@ def reservation_view(reservations: DataFrame, pos: DataFrame, items: DataFrame)
     has_repeated is 'yes' exactly when the guest has more than one visit; the
     flag is therefore taken from the same per-guest window as the visit number.
     """
-    return reservation_view_from_rows(guest_partitioned(visit_rows(reservations, pos)), items)
+    return reservation_view_from_rows(guest_ordered(visit_rows(reservations, pos)), items)
 
 
 def reservation_view_from_rows(rows: DataFrame, items: DataFrame) -> DataFrame:
