@@ -135,7 +135,6 @@ def visit_rows(reservations: DataFrame, pos: DataFrame, excluded_guests=EXCLUDED
     r = (
         guest_bookings(reservations, excluded_guests)
         .select(BOOKING, GUEST, "party_size", "state", "made_on", "reservation_date", "code")
-        .repartition(BOOKING)
         .groupBy(BOOKING, GUEST)
         .agg(
             F.min("party_size").alias("party_size"),
@@ -148,7 +147,6 @@ def visit_rows(reservations: DataFrame, pos: DataFrame, excluded_guests=EXCLUDED
     t = (
         booked_tickets(pos)
         .select(BOOKING, TICKET, "discount", "spend", "server_name", "table_name", "cover_count", "open_date")
-        .repartition(BOOKING)
         .groupBy(BOOKING, TICKET, "discount", "spend")
         .agg(
             F.min("server_name").alias("server_name"),
