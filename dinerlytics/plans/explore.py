@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dinerlytics.operators.profile import column_profile, duplicate_rows, labelled_bins, null_counts, numeric_summary
+from dinerlytics.operators.reports import pct
 from dinerlytics.sources.tables import read_raw, typed_items
 from dinerlytics.plans.guests import ITEM_LINES_CTE
 
@@ -21,6 +22,9 @@ RAW_TABLES = ("reservations", "pos", "pos_items")
 PARTY_BREAKS = (1, 3, 5, 7, 11)
 # Bookings above this count mark an account as a house or error account.
 HEAVY_ACCOUNT_THRESHOLD = 1000
+# Left-closed lead-time bin starts in whole days between booking and the
+# reserved date (same day, 1-2, 3-6 days, 1-2 weeks, 2-4 weeks, 1-2 months, more).
+LEAD_DAY_BREAKS = (0, 1, 3, 7, 14, 30, 60)
 
 
 def current_bookings(reservations: DataFrame) -> DataFrame:
@@ -112,6 +116,28 @@ def venue_counts(items: DataFrame) -> DataFrame:
     )
 
 
+def no_show_by_lead_time(reservations: DataFrame, breaks=LEAD_DAY_BREAKS) -> DataFrame:
+    """Current bookings per lead-time bin with their no-show and cancellation counts and percents.
+
+    Lead time is the whole number of days from making the booking to the
+    reserved date; a negative or missing lead time falls in bin 'other'. One
+    aggregation with partial counts before the exchange; the output has one
+    row per bin.
+    """
+    lead = F.floor((F.col("reservation_date") - F.col("made_on")) / F.lit(86400))
+    counts = current_bookings(reservations).groupBy(labelled_bins(lead, breaks).alias("lead_days")).agg(
+        F.count(F.lit(1)).alias("bookings"),
+        F.count(F.when(F.col("state") == "No Show", 1)).alias("no_shows"),
+        F.count(F.when(F.col("state") == "Cancelled", 1)).alias("cancelled"),
+    )
+    return counts.withColumns(
+        {
+            "no_show_pct": pct(F.col("no_shows"), F.col("bookings")),
+            "cancelled_pct": pct(F.col("cancelled"), F.col("bookings")),
+        }
+    )
+
+
 def ordinal_filter(pos: DataFrame) -> DataFrame:
     return current_tickets(pos).select("loyalty_visit_id", "ordinal", "loyalty_reservation_id", "spend")
 
@@ -196,6 +222,10 @@ def run_venue_counts(spark, data_dir):
     return venue_counts(typed_items(_raw(spark, data_dir, "pos_items")))
 
 
+def run_no_show_by_lead_time(spark, data_dir):
+    return no_show_by_lead_time(_raw(spark, data_dir, "reservations"))
+
+
 def run_ordinal_filter(spark, data_dir):
     return ordinal_filter(_raw(spark, data_dir, "pos"))
 
@@ -234,6 +264,14 @@ SERVER_ID_NAME_COUNTS_SQL = f"SELECT server_id, server_name, count(*) AS n FROM
 VENUE_COUNTS_SQL = _ITEMS + """
 SELECT venue_id, parent_venue_id, count(*) AS n, count(DISTINCT loyalty_visit_id) AS tickets FROM items GROUP BY ALL"""
 ORDINAL_FILTER_SQL = f"SELECT loyalty_visit_id, ordinal, loyalty_reservation_id, spend FROM {_CUR_P}"
+NO_SHOW_BY_LEAD_TIME_SQL = f"""
+SELECT CASE WHEN d IS NULL OR d < 0 THEN 'other' WHEN d < 1 THEN '0-0' WHEN d < 3 THEN '1-2' WHEN d < 7 THEN '3-6'
+            WHEN d < 14 THEN '7-13' WHEN d < 30 THEN '14-29' WHEN d < 60 THEN '30-59' ELSE '60+' END AS lead_days,
+  count(*) AS bookings, count(*) FILTER (WHERE state = 'No Show') AS no_shows,
+  count(*) FILTER (WHERE state = 'Cancelled') AS cancelled,
+  round(100.0 * count(*) FILTER (WHERE state = 'No Show') / count(*), 2) AS no_show_pct,
+  round(100.0 * count(*) FILTER (WHERE state = 'Cancelled') / count(*), 2) AS cancelled_pct
+FROM (SELECT *, floor((reservation_date - made_on) / 86400) AS d FROM {_CUR_R}) GROUP BY 1"""
 
 NUMERIC_SUMMARY_SQL = " UNION ALL ".join(
     f"""SELECT '{t}' AS table_name, '{c}' AS column_name, count({c}) AS n, CAST(min({c}) AS DOUBLE) AS min,

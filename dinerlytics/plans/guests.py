@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dinerlytics.functions.text import clean_name, recode_occasion
+from dinerlytics.operators.reports import pct
 from dinerlytics.session import checkpointed
 from dinerlytics.functions.time import LEGACY_RULES, epoch_to_ts
 from dinerlytics.plans.visits import (
@@ -262,6 +263,24 @@ def favourites(fact: DataFrame, col: str) -> DataFrame:
     )
 
 
+def server_repeat_rate(rows: DataFrame) -> DataFrame:
+    """Per server of guests' first visits: first visits, guests who came back, and their percent.
+
+    A guest's first visit is the earliest open time, ties to the smallest
+    booking id (as in :func:`first_visit`); the guest came back when they
+    have more than one visit. Compares servers on retention rather than on
+    revenue. Two aggregations, each partial before its exchange: by guest,
+    then by server.
+    """
+    per_guest = rows.groupBy(GUEST).agg(
+        F.min(F.struct("open_s", BOOKING, "pos_server_name")).alias("_first"), F.count(F.lit(1)).alias("_n")
+    )
+    counts = per_guest.groupBy(F.col("_first.pos_server_name").alias("pos_server_name")).agg(
+        F.count(F.lit(1)).alias("first_visits"), F.count(F.when(F.col("_n") > 1, 1)).alias("returned")
+    )
+    return counts.withColumn("return_pct", pct(F.col("returned"), F.col("first_visits")))
+
+
 # Items -----------------------------------------------------------------------------
 
 
@@ -475,6 +494,11 @@ def run_favourite_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return favourites(_fact(spark, data_dir), "pos_table")
 
 
+def run_server_repeat_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    r, p, _ = _inputs(spark, data_dir)
+    return server_repeat_rate(visit_rows(r, p))
+
+
 def run_items_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     return items_pivot(typed_items(read_raw(spark, data_dir, "pos_items")))
 
@@ -547,6 +571,15 @@ SELECT loyalty_user_id, loyalty_reservation_id, party_size AS first_party_size,
   valentine_flag AS first_valentine_visit, mother_day_flag AS first_mother_day_flag
 FROM ranked WHERE rn = 1"""
 
+SERVER_REPEAT_RATE_SQL = _WITH_FACT + """,
+ranked AS (
+  SELECT pos_server_name, count(*) OVER (PARTITION BY loyalty_user_id) AS n,
+         row_number() OVER (PARTITION BY loyalty_user_id ORDER BY open_s, loyalty_reservation_id) AS rn
+  FROM fact)
+SELECT pos_server_name, count(*) AS first_visits, count(*) FILTER (WHERE n > 1) AS returned,
+  round(100.0 * count(*) FILTER (WHERE n > 1) / count(*), 2) AS return_pct
+FROM ranked WHERE rn = 1 GROUP BY ALL"""
+
 FIRST_VISIT_ALL_TIES_SQL = _WITH_FACT + """
 SELECT loyalty_user_id, loyalty_reservation_id, open_date AS first_visit_date, party_size AS first_party_size,
   spend AS first_spend

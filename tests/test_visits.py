@@ -211,3 +211,23 @@ def test_visit_numbers_of_a_guest_split_over_slices(spark):
     for r in want:
         n, gap, c = got[r["loyalty_reservation_id"]]
         assert (n, c) == (r["n"], r["c"]) and abs(gap - r["gap"]) < 1e-12
+
+
+def test_server_repeat_rate_ties_and_missing_server(spark):
+    # Made-up visit rows. Guest 1: two bookings at the same first time, the
+    # smaller booking id (server A) counts, then a later visit. Guest 2: one
+    # visit with server A. Guest 3: first visit without a server, returns.
+    rows = spark.createDataFrame(
+        [
+            (1, 11, 100, "B"),
+            (1, 10, 100, "A"),
+            (1, 12, 500, "B"),
+            (2, 20, 300, "A"),
+            (3, 30, 50, None),
+            (3, 31, 60, "A"),
+        ],
+        "loyalty_user_id long, loyalty_reservation_id long, open_s long, pos_server_name string",
+    )
+    got = {r["pos_server_name"]: (r["first_visits"], r["returned"], r["return_pct"])
+           for r in guests.server_repeat_rate(rows).collect()}
+    assert got == {"A": (2, 1, 50.0), None: (1, 1, 100.0)}
