@@ -69,3 +69,17 @@ def test_repeat_model_quality(spark, data_root, scratch):
     auc = repeat_model.roc_auc(spark.createDataFrame(scored)).first()["auc"]
     assert auc >= 0.8
     assert os.path.isdir(os.path.join(scratch, "full")) and os.path.isdir(os.path.join(scratch, "reduced"))
+
+
+def test_auc_exact_when_scores_span_many_buckets(spark):
+    rng = np.random.default_rng(7)
+    scores = np.round(rng.random(2000), 3)
+    labels = rng.random(2000) < scores
+    pdf = pd.DataFrame({"actual": np.where(labels, "yes", "no"), "probability": scores})
+    pos, neg = scores[labels], scores[~labels]
+    want = ((pos[:, None] > neg[None, :]).sum() + 0.5 * (pos[:, None] == neg[None, :]).sum()) / (len(pos) * len(neg))
+    for buckets in (2, 16, 256):
+        got = repeat_model.roc_auc(spark.createDataFrame(pdf), buckets=buckets).first()
+        assert abs(got["auc"] - want) < 1e-12
+    empty = repeat_model.roc_auc(spark.createDataFrame([], "actual string, probability double")).first()
+    assert empty["auc"] is None and empty["n_pos"] == 0 and empty["n_neg"] == 0
