@@ -66,7 +66,7 @@ def pivot_names(categories=ITEM_CATEGORIES) -> list[str]:
     return [f"{clean_name(c)}_spend" for c in categories] + [f"{clean_name(c)}_qty" for c in categories]
 
 
-def guest_ordered(rows: DataFrame) -> DataFrame:
+def guest_ordered(rows: DataFrame, slices: int | None = None) -> DataFrame:
     """Visit rows range-partitioned on (guest, open time, booking), cut into slices, checkpointed.
 
     The range bounds are sampled over the whole key, so a guest holding a
@@ -76,8 +76,12 @@ def guest_ordered(rows: DataFrame) -> DataFrame:
     every later use, including recomputation after an executor is lost.
     Per-guest aggregations over these rows still aggregate partially before
     their exchange, so no task ever holds all rows of one guest.
+
+    ``slices`` defaults to ``spark.sql.shuffle.partitions``; adaptive
+    execution does not coalesce them (see :func:`checkpointed`), so size it
+    for the visit rows (for example one slice per 128 MB of them).
     """
-    n = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n = slices or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranged = rows.repartitionByRange(n, GUEST, "open_s", BOOKING).withColumn(SLICE, F.spark_partition_id())
     # Stored hash-partitioned on (guest, slice): the per-slice windows,
     # counts and joins of visit_order then need no further exchange.

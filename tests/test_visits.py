@@ -194,12 +194,6 @@ def test_visit_numbers_of_a_guest_split_over_slices(spark):
     rows = [(7, b, 1_400_000_000 + (b // 3) * 3600) for b in range(1, 601)]
     rows += [(8, 1000 + b, 1_400_000_000 + b * 86400) for b in range(5)] + [(9, 2000, 1_400_000_000)]
     df = spark.createDataFrame(rows, "loyalty_user_id long, loyalty_reservation_id long, open_s long")
-    ordered = guests.guest_ordered(df)
-    assert ordered.filter("loyalty_user_id = 7").select("_slice").distinct().count() > 1
-    got = {
-        r["loyalty_reservation_id"]: (r["which_visit"], r["days_bt_visits"], r["n_visits"])
-        for r in guests.visit_order(ordered).collect()
-    }
     w = Window.partitionBy("loyalty_user_id").orderBy("open_s", "loyalty_reservation_id")
     want = df.select(
         "loyalty_reservation_id",
@@ -207,10 +201,17 @@ def test_visit_numbers_of_a_guest_split_over_slices(spark):
         F.coalesce((F.col("open_s") - F.lag("open_s").over(w)) / 86400.0, F.lit(0.0)).alias("gap"),
         F.count(F.lit(1)).over(Window.partitionBy("loyalty_user_id")).alias("c"),
     ).collect()
-    assert len(got) == len(want) == 606
-    for r in want:
-        n, gap, c = got[r["loyalty_reservation_id"]]
-        assert (n, c) == (r["n"], r["c"]) and abs(gap - r["gap"]) < 1e-12
+    for slices in (None, 32):
+        ordered = guests.guest_ordered(df, slices)
+        assert ordered.filter("loyalty_user_id = 7").select("_slice").distinct().count() > 1
+        got = {
+            r["loyalty_reservation_id"]: (r["which_visit"], r["days_bt_visits"], r["n_visits"])
+            for r in guests.visit_order(ordered).collect()
+        }
+        assert len(got) == len(want) == 606
+        for r in want:
+            n, gap, c = got[r["loyalty_reservation_id"]]
+            assert (n, c) == (r["n"], r["c"]) and abs(gap - r["gap"]) < 1e-12
 
 
 def test_server_repeat_rate_ties_and_missing_server(spark):
