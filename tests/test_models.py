@@ -83,3 +83,15 @@ def test_auc_exact_when_scores_span_many_buckets(spark):
         assert abs(got["auc"] - want) < 1e-12
     empty = repeat_model.roc_auc(spark.createDataFrame([], "actual string, probability double")).first()
     assert empty["auc"] is None and empty["n_pos"] == 0 and empty["n_neg"] == 0
+
+
+def test_roc_points_match_brute_force(spark):
+    rng = np.random.default_rng(3)
+    scores = np.round(rng.random(500), 2)
+    labels = rng.random(500) < scores
+    pdf = pd.DataFrame({"actual": np.where(labels, "yes", "no"), "probability": scores})
+    got = {r["threshold"]: (r["tpr"], r["fpr"]) for r in repeat_model.roc_points(spark.createDataFrame(pdf), 8).collect()}
+    assert set(got) == set(scores.tolist())
+    for t, (tpr, fpr) in got.items():
+        assert abs(tpr - (scores[labels] >= t).mean()) < 1e-12
+        assert abs(fpr - (scores[~labels] >= t).mean()) < 1e-12
