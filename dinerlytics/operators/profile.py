@@ -90,15 +90,20 @@ def null_counts(df: DataFrame, table_name: str) -> DataFrame:
 
 
 def numeric_summary(df: DataFrame, table_name: str, column: str) -> DataFrame:
-    """n, min, quartiles (linear interpolation), median, mean and max of one column."""
-    c = F.col(column)
-    q = F.percentile(c, [0.25, 0.5, 0.75])
-    return df.agg(
-        F.count(c).alias("n"),
-        F.min(c).cast("double").alias("min"),
-        q.alias("_q"),
-        F.avg(c).alias("mean"),
-        F.max(c).cast("double").alias("max"),
+    """n, min, quartiles (linear interpolation), median, mean and max of one column.
+
+    Runs over per-value counts (one exchange on the value, partial
+    aggregation before it), so the final merge of the quartiles sees each
+    distinct value once rather than once per input partition.
+    """
+    freq = df.groupBy(F.col(column).alias("_v")).agg(F.count(F.lit(1)).alias("_f")).filter(F.col("_v").isNotNull())
+    v, f = F.col("_v"), F.col("_f")
+    return freq.agg(
+        F.coalesce(F.sum(f), F.lit(0)).alias("n"),
+        F.min(v).cast("double").alias("min"),
+        F.percentile(v, [0.25, 0.5, 0.75], f).alias("_q"),
+        (F.sum(v * f) / F.sum(f)).alias("mean"),
+        F.max(v).cast("double").alias("max"),
     ).select(
         F.lit(table_name).alias("table_name"),
         F.lit(column).alias("column_name"),

@@ -65,8 +65,11 @@ def box_stats(
     Per group: n, q1, median, q3 (linear interpolation), lower = smallest kept
     value >= q1 - 1.5 IQR, upper = largest kept value <= q3 + 1.5 IQR, mean.
 
-    Two aggregation passes, both with partial aggregation: quartiles, then the
-    whisker ends after joining the per-group fences back (one row per group).
+    Values are first counted per (group, value), with partial aggregation and
+    an exchange on both, so a large group spreads over many tasks; quartiles,
+    mean and whisker ends then run over those counts (the percentile weighted
+    by them), so each group's final merge sees every distinct value once
+    rather than once per input partition.
     """
     v = F.col(value) if isinstance(value, str) else value
     kept = population.select(*by, v.alias("_v")).filter(F.col("_v").isNotNull())
@@ -74,10 +77,11 @@ def box_stats(
         kept = kept.filter(F.col("_v") >= lo)
     if cap is not None:
         kept = kept.filter(F.col("_v") <= cap)
-    quart = kept.groupBy(*by).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile("_v", [0.25, 0.5, 0.75]).alias("_q"),
-        F.avg("_v").alias("mean"),
+    freq = kept.groupBy(*by, "_v").agg(F.count(F.lit(1)).alias("_f"))
+    quart = freq.groupBy(*by).agg(
+        F.sum("_f").alias("n"),
+        F.percentile("_v", [0.25, 0.5, 0.75], F.col("_f")).alias("_q"),
+        (F.sum(F.col("_v") * F.col("_f")) / F.sum("_f")).alias("mean"),
     )
     quart = quart.select(
         *by, "n", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3"), "mean"
@@ -88,7 +92,7 @@ def box_stats(
         (F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))).alias("_hi"),
     )
     whiskers = (
-        null_safe_join(kept, fences, by)
+        null_safe_join(freq, fences, by)
         .groupBy(*by)
         .agg(
             F.min(F.when(F.col("_v") >= F.col("_lo"), F.col("_v"))).alias("lower"),
@@ -100,6 +104,11 @@ def box_stats(
 
 
 def percentile_of(df: DataFrame, value: str | Column, p: float = 0.95) -> Column:
-    """Scalar subquery: exact percentile (linear interpolation) of a column."""
+    """Scalar subquery: exact percentile (linear interpolation) of a column.
+
+    Weighted by per-value counts (one exchange on the value), so the final
+    merge sees each distinct value once.
+    """
     v = F.col(value) if isinstance(value, str) else value
-    return df.select(F.percentile(v, p)).scalar()
+    freq = df.select(v.alias("_v")).groupBy("_v").agg(F.count(F.lit(1)).alias("_f"))
+    return freq.select(F.percentile("_v", p, F.col("_f"))).scalar()
