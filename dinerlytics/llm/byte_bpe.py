@@ -31,7 +31,7 @@ CHUNKS = re.compile(f"[{BLANKS}]*[^{BLANKS}]+|[{BLANKS}]+").findall
 WORDS = regex.compile(SPLIT).findall
 ROWS_AT_ONCE = 200_000
 CHUNKS_AT_ONCE = 200_000
-WORDS_KEPT = 200_000
+WORDS_KEPT = 400_000
 
 # A row holds a token of a word, its position, and the token and position after it. In each step, best is the
 # word's leftmost pair of lowest rank (22 bits each for the positions of its two tokens), and gone the token that

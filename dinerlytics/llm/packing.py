@@ -9,7 +9,6 @@ so that sequences need almost no padding.
 from __future__ import annotations
 
 import functools
-import re
 import zlib
 from collections.abc import Iterator
 
@@ -22,9 +21,8 @@ from pyspark.sql import functions as F
 
 from dinerlytics.llm.words import gather, join_ragged, number_words, read_vocabulary
 
-WORDS = re.compile("[^ \n]+").findall
 WORDS_AT_ONCE = 50_000
-WORDS_KEPT = 200_000
+WORDS_KEPT = 600_000
 #: Room of fewer tokens is padded rather than filled with a piece cut off an example.
 LEAST_CUT = 8
 
@@ -40,7 +38,7 @@ class WordEncoder:
 
     def encode_texts(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts back to back, and where each text begins and ends."""
-        words, numbers, bounds = number_words(texts, WORDS)
+        words, numbers, bounds = number_words(texts, lambda text: text.replace("\n", " ").split(" "))
         ids = [self.known.get(word) for word in words]
         new = [i for i, known in enumerate(ids) if known is None]
         for at in range(0, len(new), WORDS_AT_ONCE):
@@ -74,30 +72,32 @@ class Packer:
 
         ``sizes`` are the examples' tokens, of which the first ``free`` bear no loss.
         """
-        start = np.zeros(len(sizes), int)
-        needs = np.column_stack([sizes, np.ones(len(sizes)), np.maximum(sizes - free, 0)]).astype(float)
+        most, _, most_loss = self.limits
+        # What is left of each example; finished ones are taken out when they are half of all.
+        rows, start = np.arange(len(sizes)), np.zeros(len(sizes), int)
+        size, loss = sizes.astype(float), np.maximum(sizes - free, 0).astype(float)
         left = len(sizes)
         while left:
-            fits = (needs <= self.room).all(axis=1)
-            if fits.any():
-                i = int(np.argmax(np.where(fits, needs @ (self.room / self.limits**2), -1.0)))
-                length = int(needs[i, 0])
-            else:
-                i = int(np.argmax(np.where(needs[:, 0] < np.inf, needs[:, 0], -1.0)))
-                before_loss = max(0, int(free[i] - start[i]))
-                length = int(min(needs[i, 0], self.room[0], before_loss + self.room[2])) if self.room[1] else 0
-                if length < min(LEAST_CUT, self.limits[0], self.limits[2]):
+            if 2 * left < len(rows):
+                rows, start, size, loss = (x[size > 0] for x in (rows, start, size, loss))
+            room, segments, loss_room = self.room
+            fits = (size > 0) & (size <= room) & (loss <= loss_room)
+            # Every example needs one segment, so segments don't change the order.
+            i = int(np.argmax(np.where(fits, size * (room / most**2) + loss * (loss_room / most_loss**2), -1.0)))
+            length = int(size[i])
+            if not fits[i]:
+                i = int(np.argmax(size))
+                before_loss = max(0, int(free[rows[i]] - start[i]))
+                length = int(min(size[i], room, before_loss + loss_room))
+                if length < min(LEAST_CUT, most, most_loss):
                     self._close()
                     continue
             end = start[i] + length
-            loss = int(max(0, end - max(start[i], free[i])))
-            yield i, int(start[i]), length, loss, self.sequence, int(self.limits[0] - self.room[0])
-            self.room -= (length, 1, loss)
-            start[i] = end
-            needs[i] -= (length, 0, loss)
-            if not needs[i, 0]:
-                needs[i] = np.inf
-                left -= 1
+            with_loss = int(max(0, end - max(start[i], free[rows[i]])))
+            yield int(rows[i]), int(start[i]), length, with_loss, self.sequence, int(most - room)
+            self.room -= (length, 1, with_loss)
+            start[i], size[i], loss[i] = end, size[i] - length, loss[i] - with_loss
+            left -= not size[i]
             if not self.room[:2].all():
                 self._close()
 
