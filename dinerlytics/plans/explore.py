@@ -52,7 +52,7 @@ def heavy_accounts(reservations: DataFrame, threshold: int = HEAVY_ACCOUNT_THRES
 
 
 def party_size_histogram(reservations: DataFrame) -> DataFrame:
-    return current_bookings(reservations).groupBy("party_size").agg(F.count(F.lit(1)).alias("n"))
+    return current_bookings(reservations).groupBy("party_size").agg(F.count(F.lit(1)).alias("n")).orderBy(F.desc("n"), "party_size")
 
 
 def party_bins(reservations: DataFrame, breaks=PARTY_BREAKS) -> DataFrame:
@@ -65,13 +65,13 @@ def server_totals(pos: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("tickets"),
         F.count_distinct("server_id").alias("server_ids"),
         F.sum("spend").alias("total_sold"),
-    )
+    ).orderBy(F.desc_nulls_last("total_sold"), "server_name")
 
 
 def booked_server_totals(reservations: DataFrame) -> DataFrame:
     return current_bookings(reservations).groupBy("server_name").agg(
         F.count(F.lit(1)).alias("cnt"), F.avg("party_size").alias("mean_party")
-    )
+    ).orderBy(F.desc("cnt"), "server_name")
 
 
 def category_totals(items: DataFrame) -> DataFrame:

@@ -78,14 +78,11 @@ def guest_ordered(rows: DataFrame, slices: int | None = None) -> DataFrame:
     their exchange, so no task ever holds all rows of one guest.
 
     ``slices`` defaults to ``spark.sql.shuffle.partitions``; adaptive
-    execution does not coalesce them (see :func:`checkpointed`), so size it
-    for the visit rows (for example one slice per 128 MB of them).
+    execution does not coalesce them, so size it for the visit rows (for example one slice per 128 MB of them).
     """
     n = slices or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranged = rows.repartitionByRange(n, GUEST, "open_s", BOOKING).withColumn(SLICE, F.spark_partition_id())
-    # Stored hash-partitioned on (guest, slice): the per-slice windows,
-    # counts and joins of visit_order then need no further exchange.
-    return checkpointed(ranged.repartition(n, GUEST, SLICE))
+    return checkpointed(ranged)
 
 
 # Per-guest aggregates --------------------------------------------------------------
@@ -290,9 +287,8 @@ def server_repeat_rate(rows: DataFrame) -> DataFrame:
 
 def _category_sums(items: DataFrame, category_col: str, categories, measures: dict[str, str]) -> DataFrame:
     """Wide per-booking sums of each measure per category, 0 where absent."""
-    kept = items.filter(
-        (F.col(BOOKING) != 0) & ~F.col(category_col).isin("", category_col) & F.col(category_col).isin(*categories)
-    )
+    # A booking with null or other categories alone keeps its row of zeros.
+    kept = items.filter((F.col(BOOKING) != 0) & F.coalesce(~F.col(category_col).isin("", category_col), F.lit(True)))
     aggs = []
     for suffix, measure in measures.items():
         for c in categories:
@@ -411,6 +407,8 @@ def reservation_view(reservations: DataFrame, pos: DataFrame, items: DataFrame)
     guest of such a booking has item lines and so is in the guest view, where
     has_repeated is 'yes' exactly when the guest has more than one visit; the
     flag is therefore taken from the same per-guest window as the visit number.
+    Where a booking's versions name several guests, the row is that of the most
+    current version (smallest ordinal, then smallest guest id).
     """
     return reservation_view_from_rows(guest_ordered(visit_rows(reservations, pos)), items)
 
@@ -424,6 +422,8 @@ def reservation_view_from_rows(rows: DataFrame, items: DataFrame) -> DataFrame:
             "has_repeated": F.when(F.col("n_visits") > 1, "yes").otherwise("no"),
         }
     )
+    current_guest = Window.partitionBy(BOOKING).orderBy(F.col("ordinal").asc_nulls_last(), GUEST)
+    fact = fact.withColumn("_n", F.row_number().over(current_guest)).filter("_n = 1")
     return fact.join(items_pivot(items), BOOKING).select(*RESERVATION_VIEW_COLUMNS)
 
 
@@ -665,10 +665,9 @@ def _pivot_sql(category_col: str, categories, measures: dict[str, str]) -> str:
             cols.append(
                 f"coalesce(sum({measure}) FILTER (WHERE {category_col} = '{c}'), 0.0) AS {clean_name(c)}_{suffix}"
             )
-    cats = ", ".join(f"'{c}'" for c in categories)
     return (
         f"SELECT loyalty_reservation_id, {', '.join(cols)} FROM items WHERE loyalty_reservation_id <> 0 "
-        f"AND {category_col} IN ({cats}) GROUP BY loyalty_reservation_id"
+        f"AND coalesce({category_col} NOT IN ('', '{category_col}'), true) GROUP BY loyalty_reservation_id"
     )
 
 
@@ -717,7 +716,10 @@ SELECT f.* EXCLUDE (open_s, code_min),
   p.* EXCLUDE (loyalty_reservation_id), g.which_visit, g.days_bt_visits, uv.has_repeated
 FROM fact f JOIN piv p USING (loyalty_reservation_id)
 JOIN gaps g ON g.loyalty_reservation_id = f.loyalty_reservation_id AND g.loyalty_user_id = f.loyalty_user_id
-LEFT JOIN uv ON uv.loyalty_user_id = f.loyalty_user_id)"""
+LEFT JOIN uv ON uv.loyalty_user_id = f.loyalty_user_id
+JOIN (SELECT loyalty_reservation_id, loyalty_user_id, min(ordinal) AS ordinal FROM reservations GROUP BY ALL) o
+  ON o.loyalty_reservation_id = f.loyalty_reservation_id AND o.loyalty_user_id = f.loyalty_user_id
+QUALIFY row_number() OVER (PARTITION BY f.loyalty_reservation_id ORDER BY o.ordinal NULLS LAST, f.loyalty_user_id) = 1)"""
 )
 
 RESERVATION_VIEW_SQL = "WITH " + RESERVATION_VIEW_CTES + "\nSELECT * FROM rv"

@@ -3,7 +3,8 @@
 Each step writes its table to its own folder under the output folder with
 mode overwrite, and later steps read the written tables back, which cuts
 lineage and lets a rerun skip steps that already finished (``resume=True``
-skips a step whose folder holds a completed write).
+skips a step whose folder holds a completed write). The tables of the views
+lie in a folder named for the exports' files, so changed exports are built anew.
 """
 
 from __future__ import annotations
@@ -27,11 +28,24 @@ def _step(spark: SparkSession, path: str, build: Callable[[], DataFrame], resume
     return spark.read.parquet(path)
 
 
+def input_version(spark: SparkSession, data_dir: str) -> str:
+    """A name for the present state of the exports: their files with sizes and times of change."""
+    files = None
+    for name in ("reservations", "pos", "pos_items"):
+        found = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(f"{data_dir}/{name}.parquet")
+        found = found.select("path", "length", "modificationTime")
+        files = found if files is None else files.unionByName(found)
+    entries = F.sort_array(F.collect_list(F.concat_ws("|", "path", "length", F.unix_micros("modificationTime"))))
+    return files.agg(F.sha2(F.array_join(entries, ","), 256).alias("version")).first()["version"][:16]
+
+
 def guest_views_refresh(spark: SparkSession, data_dir: str, out_dir: str, resume: bool = True) -> DataFrame:
     """Load the exports, then build and write the visit fact, guest view and booking view.
 
-    Returns one row per written table with its folder and row count.
+    Returns one row per written table with its folder and row count. A stopped
+    refresh resumes where it was if the exports have not changed since.
     """
+    out_dir = f"{out_dir}/{input_version(spark, data_dir)}"
     raw_r = read_raw(spark, data_dir, "reservations")
     raw_p = read_raw(spark, data_dir, "pos")
     raw_i = read_raw(spark, data_dir, "pos_items")
@@ -97,7 +111,7 @@ def segmentation_report(spark: SparkSession, view: DataFrame, out_dir: str) -> D
     lv = _step(spark, f"{out_dir}/labelled_view", lambda: segments.segment_labels(view), resume=False)
     done = {}
     for name, fn in REPORT_TABLES.items():
-        done[name] = _step(spark, f"{out_dir}/{name}", lambda fn=fn: fn(lv).coalesce(1), resume=False)
+        done[name] = _step(spark, f"{out_dir}/{name}", lambda fn=fn: fn(lv).repartition(1), resume=False)
     sc, tt = done["server_scorecard"], done["top_tables"]
     derived = {
         "server_repeat_split": lambda: segments.server_repeat_split(lv, sc),
@@ -108,7 +122,7 @@ def segmentation_report(spark: SparkSession, view: DataFrame, out_dir: str) -> D
         "total_labels": lambda: segments.total_labels(done["repeat_totals"]),
     }
     for name, build in derived.items():
-        done[name] = _step(spark, f"{out_dir}/{name}", lambda b=build: b().coalesce(1), resume=False)
+        done[name] = _step(spark, f"{out_dir}/{name}", lambda b=build: b().repartition(1), resume=False)
     counts = [(name, df.count()) for name, df in done.items()]
     return spark.createDataFrame(counts, "table_name string, rows long").withColumn(
         "report", F.lit("repeat_vs_first_time")

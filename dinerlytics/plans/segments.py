@@ -251,16 +251,23 @@ def server_share_long(scorecard: DataFrame) -> DataFrame:
 
 
 def server_trend(scorecard: DataFrame, xs=("ave_party", "per_dinner", "per_weekends"), y: str = "diff") -> DataFrame:
-    """Least-squares line of ``y`` on each explanatory measure over the scorecard."""
+    """Least-squares line of ``y`` on each explanatory measure over the scorecard; null where the measure is constant."""
     long = scorecard.unpivot(["pos_server_name", y], list(xs), "x", "xv").filter(
         F.col("xv").isNotNull() & F.col(y).isNotNull()
     )
-    return long.groupBy("x").agg(
+    xv, yv = F.col("xv"), F.col(y)
+    moments = long.groupBy("x").agg(
         F.count(F.lit(1)).alias("n"),
-        F.regr_slope(F.col(y), F.col("xv")).alias("slope"),
-        F.regr_intercept(F.col(y), F.col("xv")).alias("intercept"),
-        F.pow(F.corr(F.col(y), F.col("xv")), 2).alias("r2"),
-        F.corr(F.col(y), F.col("xv")).alias("corr"),
+        F.avg(xv).alias("mean_x"),
+        F.avg(yv).alias("mean_y"),
+        F.covar_pop(yv, xv).alias("covariance"),
+        # A constant measure has no spread at all, not the rounding error of its variance.
+        F.when(F.min(xv) < F.max(xv), F.var_pop(xv)).alias("spread_x"),
+        F.when(F.min(yv) < F.max(yv), F.var_pop(yv)).alias("spread_y"),
+    )
+    slope, corr = F.col("covariance") / F.col("spread_x"), F.col("covariance") / F.sqrt(F.col("spread_x") * F.col("spread_y"))
+    return moments.select(
+        "x", "n", slope.alias("slope"), (F.col("mean_y") - slope * F.col("mean_x")).alias("intercept"), F.pow(corr, 2).alias("r2"), corr.alias("corr")
     )
 
 

@@ -130,13 +130,15 @@ def visit_rows(reservations: DataFrame, pos: DataFrame, excluded_guests=EXCLUDED
 
     Internal form of the visit fact: ``made_s``, ``rsvp_s`` and ``open_s`` are
     epoch seconds and ``code_min`` is the smallest non-null occasion code of
-    the booking's versions. :func:`visit_fact` adds the calendar columns.
+    the booking's versions; ``ordinal`` is the most current version that names
+    the guest. :func:`visit_fact` adds the calendar columns.
     """
     r = (
         guest_bookings(reservations, excluded_guests)
-        .select(BOOKING, GUEST, "party_size", "state", "made_on", "reservation_date", "code")
+        .select(BOOKING, GUEST, "ordinal", "party_size", "state", "made_on", "reservation_date", "code")
         .groupBy(BOOKING, GUEST)
         .agg(
+            F.min("ordinal").alias("ordinal"),
             F.min("party_size").alias("party_size"),
             F.min("state").alias("state"),
             F.min("made_on").alias("made_s"),
@@ -170,6 +172,7 @@ def visit_rows(reservations: DataFrame, pos: DataFrame, excluded_guests=EXCLUDED
             F.min("rsvp_s").alias("rsvp_s"),
             F.min("open_s").alias("open_s"),
             F.min("code_min").alias("code_min"),
+            F.min("ordinal").alias("ordinal"),
         )
     )
 

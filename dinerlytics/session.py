@@ -25,19 +25,19 @@ def get_session(master: str | None = None, app: str = "dinerlytics", conf: dict
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """Shared folder named by ``spark.checkpoint.dir``.
+    """Shared folder named by ``spark.checkpoint.dir``, or else the context's checkpoint folder.
 
     Written tables and streaming checkpoints go below it, so that every
-    executor (and a restarted job) sees them. Raises when the setting is
-    missing: a machine-local fallback would not survive executor loss.
+    executor (and a restarted job) sees them. Raises when neither is set: a
+    machine-local fallback would not survive executor loss.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        path = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
+    path = spark.conf.get("spark.checkpoint.dir", None) or context.getConf().get("spark.checkpoint.dir", None)
+    if path and context.getCheckpointDir() is None:
+        context.setCheckpointDir(path.rstrip("/") + "/rdd")
+    path = path or context.getCheckpointDir()
     if not path:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(path.rstrip("/") + "/rdd")
     return path.rstrip("/")
 
 
@@ -47,19 +47,6 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
 
 
 def checkpointed(df):
-    """Reliable checkpoint of ``df`` into the shared folder (cuts lineage, keeps partitioning).
-
-    Adaptive execution is paused while the checkpoint is written: under it
-    the checkpointed data would forget its hash partitioning, and every later
-    aggregation on the same key would shuffle the data again.
-    """
-    spark = df.sparkSession
-    if spark.sparkContext.getCheckpointDir() is None:
-        shared_dir(spark)
-    key = "spark.sql.adaptive.enabled"
-    before = spark.conf.get(key)
-    spark.conf.set(key, "false")
-    try:
-        return df.checkpoint(eager=True)
-    finally:
-        spark.conf.set(key, before)
+    """Reliable checkpoint of ``df`` into the shared folder, which cuts its lineage."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

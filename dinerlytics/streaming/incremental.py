@@ -4,9 +4,10 @@ Tickets arrive in daily batches (calendar date of their export time). A merge
 stores the batch's tickets, finds the guests whose bookings they belong to,
 recomputes those guests' rows of the guest view from everything stored so far
 (item lines are looked up by booking id) and writes them as a delta keyed by
-guest. A commit record per merge names the days it covered; a restarted job
-continues with the first day not yet committed, and replaying a committed
-merge rewrites the same folders with the same rows.
+guest. A commit record per merge names the days it covered and how many
+tickets each had. A day is pending while it has more tickets than were
+merged, so days that are delivered late or in parts are merged too. Replaying
+a committed merge rewrites the same folders with the same rows.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from dinerlytics.functions.time import epoch_to_ts
 from dinerlytics.plans.guests import user_view
 from dinerlytics.plans.visits import BOOKING, GUEST
 from dinerlytics.sources.tables import POS_SCHEMA, read_raw, typed_items
-from dinerlytics.streaming.store import current, read_batches, write_batch
+from dinerlytics.streaming.store import batch_path, current, read_batches, write_batch
 
 VIEW_COLUMNS = ["loyalty_user_id", "num_of_repeats", "avg_spend", "has_repeated", "avg_days_bt_visits"]
 
@@ -29,13 +30,13 @@ def arrival_day(pos: DataFrame):
     return F.to_date(epoch_to_ts(F.col("created_on_utc")))
 
 
-def committed(spark: SparkSession, state_dir: str) -> tuple[int, set]:
-    """(last committed merge id or -1, days already merged)."""
+def committed(spark: SparkSession, state_dir: str) -> tuple[int, dict[dt.date, int]]:
+    """(last committed merge id or -1, ticket rows merged for each day)."""
     rows = read_batches(spark, f"{state_dir}/commits")
     if rows is None:
-        return -1, set()
-    got = rows.collect()
-    return max(r["merge_id"] for r in got), {r["day"] for r in got}
+        return -1, {}
+    got = sorted(rows.collect(), key=lambda r: r["merge_id"])
+    return got[-1]["merge_id"], {r["day"]: r["tickets"] for r in got}
 
 
 def merge_days(
@@ -47,7 +48,11 @@ def merge_days(
     state_dir: str,
     merge_id: int,
 ) -> None:
-    """Merge the tickets that arrived on ``days`` into the stored guest view."""
+    """Merge the tickets that arrived on ``days`` into the stored guest view.
+
+    Tickets of a day that was merged before are stored again; the view counts
+    repeated tickets once.
+    """
     new = pos.filter(arrival_day(pos).isin(days))
     write_batch(new, f"{state_dir}/tickets", merge_id)
     stored = read_batches(spark, f"{state_dir}/tickets", None).filter(F.col("batch") <= merge_id)
@@ -58,8 +63,9 @@ def merge_days(
     bookings = their.select(BOOKING).distinct()
     view = user_view(their, stored.join(bookings, BOOKING, "left_semi"), items.join(bookings, BOOKING, "left_semi"))
     write_batch(view, f"{state_dir}/view", merge_id)
-    marks = spark.createDataFrame([(merge_id, d) for d in days], "merge_id int, day date")
-    write_batch(marks.coalesce(1), f"{state_dir}/commits", merge_id)
+    merged = spark.read.parquet(batch_path(f"{state_dir}/tickets", merge_id))
+    marks = merged.groupBy(arrival_day(merged).alias("day")).agg(F.count("*").alias("tickets"))
+    write_batch(marks.select(F.lit(merge_id).alias("merge_id"), "day", "tickets"), f"{state_dir}/commits", merge_id)
 
 
 def refresh(
@@ -73,14 +79,12 @@ def refresh(
 ) -> int:
     """Merge every pending day in order, ``days_per_merge`` days per merge.
 
-    Returns the number of merges run. Days before the last committed one are
-    never merged again; a stop between merges loses nothing.
+    Returns the number of merges run. A day is merged again when more of its
+    tickets have arrived; a stop between merges loses nothing.
     """
     last, done = committed(spark, state_dir)
-    days = sorted(r["d"] for r in pos.select(arrival_day(pos).alias("d")).distinct().collect())
-    pending = [d for d in days if d not in done and (until is None or d <= until)]
-    if done:
-        pending = [d for d in pending if d > max(done)]
+    arrived = {r["d"]: r["count"] for r in pos.groupBy(arrival_day(pos).alias("d")).count().collect()}
+    pending = sorted(d for d, n in arrived.items() if n != done.get(d) and (until is None or d <= until))
     merges = 0
     for i in range(0, len(pending), days_per_merge):
         last += 1

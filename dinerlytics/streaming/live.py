@@ -23,7 +23,6 @@ from dinerlytics.streaming.store import current, read_batches, write_batch
 from dinerlytics.plans.visits import VISIT_FACT_CTES
 
 BUCKETS = 64
-LATENESS = "22 days"  # at least the 21 days tickets may arrive late
 FACT_KEY = ["loyalty_user_id", "loyalty_reservation_id"]
 LIVE_FACT_COLUMNS = ["loyalty_user_id", "loyalty_reservation_id", "discount", "spend", "cover_count", "open_date"]
 
@@ -79,21 +78,17 @@ def start_live_hourly_revenue(
     out_dir: str,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
-    lateness: str = LATENESS,
 ) -> StreamingQuery:
     """Tickets and revenue per hour of opening time, late tickets folded into their hour.
 
-    Exact repeated rows are dropped in the stream within the lateness bound
-    (event-time watermark on the opening time); each batch then recomputes
-    the hour windows it touched from the stored rows of those days.
+    Each batch recomputes the hour windows it touched from the stored rows of
+    those days, counting repeated rows once. Tickets may be late by any time.
     """
     store, hourly = f"{out_dir}/tickets", f"{out_dir}/hourly"
     stream = current_tickets(ticket_stream(spark, source, max_files_per_trigger))
-    stream = stream.withColumn("_event", F.timestamp_seconds("open_date")).withWatermark("_event", lateness)
-    stream = stream.dropDuplicatesWithinWatermark([c for c in POS_SCHEMA.fieldNames()])
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.drop("_event").withColumn("open_ts", epoch_to_ts(F.col("open_date")))
+        rows = batch.withColumn("open_ts", epoch_to_ts(F.col("open_date")))
         rows = rows.withColumn("day", F.to_date("open_ts")).persist()
         write_batch(rows.drop("open_ts"), store, batch_id, ["day"])
         days = [r["day"] for r in rows.select("day").distinct().collect()]
