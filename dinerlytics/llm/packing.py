@@ -9,6 +9,7 @@ so that sequences need almost no padding.
 from __future__ import annotations
 
 import functools
+import os
 import zlib
 from collections.abc import Iterator
 
@@ -19,10 +20,10 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dinerlytics.llm.words import gather, join_ragged, number_words, read_vocabulary
+from dinerlytics.llm.words import gather, in_slices, join_ragged, number_words, read_vocabulary
 
-WORDS_AT_ONCE = 50_000
-WORDS_KEPT = 600_000
+WORDS_AT_ONCE = 5_000
+WORDS_KEPT = 400_000
 #: Room of fewer tokens is padded rather than filled with a piece cut off an example.
 LEAST_CUT = 8
 
@@ -33,6 +34,8 @@ class WordEncoder:
     """Token ids of texts under a vocabulary that drops white space, encoding each distinct word once."""
 
     def __init__(self, vocabulary: bytes):
+        # Spark runs one task per core; threads of the library would only add memory.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = tokenizers.Tokenizer.from_str(vocabulary.decode())
         self.known: dict[str, bytes] = {}
 
@@ -124,7 +127,7 @@ def pack_examples(
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, packer = _encoder(vocabulary), Packer(tokens, segments, loss_tokens or tokens)
         first_id = TaskContext.get().partitionId() << 40
-        for batch in batches:
+        for batch in in_slices(batches):
             doc_ids, prompts, texts = (column.to_pylist() for column in batch.columns)
             ids, bounds = encoder.encode_texts(texts)
             before, before_bounds = encoder.encode_texts(prompts) if prompt else (ids[:0], np.zeros(len(texts) + 1, int))

@@ -58,7 +58,7 @@ def statistics(text: Column) -> Column:
     @F.arrow_udf("array<double>")
     def measure(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            rows = [text_statistics(text) for text in batch.to_pylist()]
+            rows = [text_statistics(text.as_py()) for text in batch]
             yield pa.ListArray.from_arrays(np.cumsum([0, *map(len, rows)]).astype(np.int32), np.concatenate([np.zeros(0), *rows]))
 
     return measure(text)

@@ -47,7 +47,7 @@ def fingerprint(text: Column, words: int = 4) -> Column:
     @F.arrow_udf("long")
     def simhash(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in texts:
-            yield pa.array(np.array([fingerprint_text(text, words) for text in batch.to_pylist()], np.uint64).view(np.int64))
+            yield pa.array(np.array([fingerprint_text(text.as_py(), words) for text in batch], np.uint64).view(np.int64))
 
     return simhash(text)
 

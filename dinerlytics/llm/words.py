@@ -8,6 +8,7 @@ from collections.abc import Callable, Iterable, Iterator
 from itertools import chain
 
 import numpy as np
+import pyarrow as pa
 
 
 def read_vocabulary(name: str, folder: str | None = None) -> bytes:
@@ -40,6 +41,13 @@ def number_words(texts: Iterable[str | None], split: Callable[[str], list[str]])
     return list(known), numbers, np.cumsum(sizes)
 
 
+def in_slices(batches: Iterable[pa.RecordBatch], most_bytes: int = 8_000_000) -> Iterator[pa.RecordBatch]:
+    """The batches cut into slices of about ``most_bytes`` bytes, so that what a task makes of one stays small."""
+    for batch in batches:
+        rows = max(1, int(batch.num_rows * most_bytes / max(1, batch.nbytes)))
+        yield from (batch.slice(at, rows) for at in range(0, batch.num_rows, rows))
+
+
 def gather(values: np.ndarray, bounds: np.ndarray, which: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Row i of a ragged array is ``values[bounds[i]:bounds[i + 1]]``: the rows ``which``, in the same form."""
     sizes = np.diff(bounds)[which]
