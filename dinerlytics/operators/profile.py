@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from dinerlytics.operators.reports import percentile_at, ranked_values, value_counts
+
 NUMERIC_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
 
 
@@ -92,16 +94,13 @@ def null_counts(df: DataFrame, table_name: str) -> DataFrame:
 def numeric_summary(df: DataFrame, table_name: str, column: str) -> DataFrame:
     """n, min, quartiles (linear interpolation), median, mean and max of one column.
 
-    Runs over per-value counts (one exchange on the value, partial
-    aggregation before it), so the final merge of the quartiles sees each
-    distinct value once rather than once per input partition.
+    Runs over counts per value, the quartiles over running counts.
     """
-    freq = df.groupBy(F.col(column).alias("_v")).agg(F.count(F.lit(1)).alias("_f")).filter(F.col("_v").isNotNull())
     v, f = F.col("_v"), F.col("_f")
-    return freq.agg(
+    return ranked_values(value_counts(df, column)).agg(
         F.coalesce(F.sum(f), F.lit(0)).alias("n"),
         F.min(v).cast("double").alias("min"),
-        F.percentile(v, [0.25, 0.5, 0.75], f).alias("_q"),
+        F.array(percentile_at(0.25), percentile_at(0.5), percentile_at(0.75)).alias("_q"),
         (F.sum(v * f) / F.sum(f)).alias("mean"),
         F.max(v).cast("double").alias("max"),
     ).select(

@@ -12,6 +12,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# Ranges of values that running counts are cut into.
+VALUE_RANGES = 256
+
 
 def pct(num: Column, den: Column, digits: int = 2) -> Column:
     """round(100 * num / den, digits); null when den is 0 or null."""
@@ -51,6 +54,48 @@ def null_safe_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: st
     return joined.drop(*[f"_r_{c}" for c in on])
 
 
+def value_counts(df: DataFrame, value: str | Column, by: Sequence[str] = ()) -> DataFrame:
+    """One row per group and non-null value ``_v`` with its number of rows ``_f``."""
+    v = F.col(value) if isinstance(value, str) else value
+    rows = df.select(*by, v.alias("_v")).filter(F.col("_v").isNotNull())
+    return rows.groupBy(*by, "_v").agg(F.count(F.lit(1)).alias("_f"))
+
+
+def ranked_values(counts: DataFrame, by: Sequence[str] = (), ranges: int = VALUE_RANGES) -> DataFrame:
+    """:func:`value_counts` with ``_before``, the group's rows of smaller value, and ``_n``, all its rows.
+
+    The values are cut into about ``ranges`` ranges that hold equally many of
+    them. Counts run within each range of a group, and a table of at most
+    ``ranges + 1`` rows a group adds the lower ranges, so no task orders all
+    values of a large group. Where exactly the cuts lie doesn't change the result.
+    """
+    probabilities = [i / ranges for i in range(1, ranges)]
+    cuts = counts.select(F.percentile_approx("_v", probabilities, 10 * ranges)).scalar()
+    lower_cuts = F.filter("_cuts", lambda cut: cut < F.col("_v"))
+    counts = counts.withColumn("_cuts", cuts).withColumn("_range", F.size(lower_cuts)).drop("_cuts")
+    within = Window.partitionBy(*by, "_range").orderBy("_v").rowsBetween(Window.unboundedPreceding, -1)
+    lower = Window.partitionBy(*by).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = counts.groupBy(*by, "_range").agg(F.sum("_f").alias("_rows"))
+    sizes = sizes.select(
+        *by, "_range", F.coalesce(F.sum("_rows").over(lower), F.lit(0)).alias("_lower"),
+        F.sum("_rows").over(Window.partitionBy(*by)).alias("_n"),
+    )
+    running = counts.withColumn("_before", F.coalesce(F.sum("_f").over(within), F.lit(0)))
+    joined = null_safe_join(running, sizes, [*by, "_range"])
+    return joined.withColumn("_before", F.col("_before") + F.col("_lower")).drop("_range", "_lower")
+
+
+def percentile_at(p: float) -> Column:
+    """Aggregate over :func:`ranked_values`: the exact percentile, linear between neighbouring ranks."""
+    rank = F.lit(p) * (F.col("_n") - 1)
+
+    def value_at(position: Column) -> Column:
+        return F.max(F.when((F.col("_before") <= position) & (position < F.col("_before") + F.col("_f")), F.col("_v")))
+
+    low, high = value_at(F.floor(rank)), value_at(F.ceil(rank))
+    return (low + F.max(rank - F.floor(rank)) * (high - low)).cast("double")
+
+
 def box_stats(
     population: DataFrame,
     value: str | Column,
@@ -65,11 +110,8 @@ def box_stats(
     Per group: n, q1, median, q3 (linear interpolation), lower = smallest kept
     value >= q1 - 1.5 IQR, upper = largest kept value <= q3 + 1.5 IQR, mean.
 
-    Values are first counted per (group, value), with partial aggregation and
-    an exchange on both, so a large group spreads over many tasks; quartiles,
-    mean and whisker ends then run over those counts (the percentile weighted
-    by them), so each group's final merge sees every distinct value once
-    rather than once per input partition.
+    Everything runs over counts per value, and the quartiles over running
+    counts (:func:`ranked_values`), so a large group spreads over many tasks.
     """
     v = F.col(value) if isinstance(value, str) else value
     kept = population.select(*by, v.alias("_v")).filter(F.col("_v").isNotNull())
@@ -77,15 +119,14 @@ def box_stats(
         kept = kept.filter(F.col("_v") >= lo)
     if cap is not None:
         kept = kept.filter(F.col("_v") <= cap)
-    freq = kept.groupBy(*by, "_v").agg(F.count(F.lit(1)).alias("_f"))
-    quart = freq.groupBy(*by).agg(
+    freq = value_counts(kept, "_v", by)
+    quart = ranked_values(freq, by).groupBy(*by).agg(
         F.sum("_f").alias("n"),
-        F.percentile("_v", [0.25, 0.5, 0.75], F.col("_f")).alias("_q"),
+        percentile_at(0.25).alias("q1"),
+        percentile_at(0.5).alias("median"),
+        percentile_at(0.75).alias("q3"),
         (F.sum(F.col("_v") * F.col("_f")) / F.sum("_f")).alias("mean"),
     )
-    quart = quart.select(
-        *by, "n", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3"), "mean"
-    )
     fences = quart.select(
         *by,
         (F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))).alias("_lo"),
@@ -104,11 +145,5 @@ def box_stats(
 
 
 def percentile_of(df: DataFrame, value: str | Column, p: float = 0.95) -> Column:
-    """Scalar subquery: exact percentile (linear interpolation) of a column.
-
-    Weighted by per-value counts (one exchange on the value), so the final
-    merge sees each distinct value once.
-    """
-    v = F.col(value) if isinstance(value, str) else value
-    freq = df.select(v.alias("_v")).groupBy("_v").agg(F.count(F.lit(1)).alias("_f"))
-    return freq.select(F.percentile("_v", p, F.col("_f"))).scalar()
+    """Scalar subquery: exact percentile (linear interpolation) of a column."""
+    return ranked_values(value_counts(df, value)).agg(percentile_at(p)).scalar()

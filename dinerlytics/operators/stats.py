@@ -20,6 +20,18 @@ FREQ_CUT = 95 / 5
 UNIQUE_CUT = 10.0
 
 
+def in_fixed_order(df: DataFrame, key: str, partitions: int | None = None) -> DataFrame:
+    """``df`` with partitions and row order that depend on its rows alone.
+
+    Spark ML draws its samples by partition and position, so a fit on these
+    rows gives the same model however they were stored. ``key`` is unique;
+    ``partitions`` defaults to ``spark.sql.shuffle.partitions``, and another
+    number draws other samples.
+    """
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(n, key).sortWithinPartitions(key)
+
+
 def long_form(df: DataFrame, id_col: str, features: Sequence[str]) -> DataFrame:
     """(id, feature, value) rows of the chosen numeric columns, values as double."""
     wide = df.select(id_col, *[F.col(c).cast("double").alias(c) for c in features])
@@ -111,6 +123,9 @@ def corr_pairs(df: DataFrame, features: Sequence[str]) -> DataFrame:
     names = sorted(features)
     if len(names) < 2:
         return spark.createDataFrame([], "a string, b string, r double")
+    # Scaling leaves r as it is and keeps a small spread around a large mean from vanishing in the sums.
+    numbers = df.select(*[F.nanvl(F.col(f).cast("double"), F.lit(None).cast("double")).alias(f) for f in names])
+    df = scaled_columns(numbers, names)
     gram, index = pair_moments(df, names)
     rows = []
     for ia, ib in combinations(range(len(names)), 2):

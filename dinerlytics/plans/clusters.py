@@ -20,6 +20,7 @@ from dinerlytics.operators.profile import numeric_columns
 from dinerlytics.operators.stats import (
     correlated_columns,
     corr_pairs,
+    in_fixed_order,
     long_form,
     mean_sd,
     near_zero_var,
@@ -35,6 +36,8 @@ ELBOW_KS = tuple(range(1, 13))
 K_ALL, K_FIRST_TIME, K_REPEAT = 6, 8, 6
 CLUSTER_CUTOFF = 0.7
 SEED = 42
+# Centres that move less than this (in standard deviations) are at rest.
+CENTRE_REST = 1e-10
 
 
 def split_repeat(view: DataFrame) -> DataFrame:
@@ -80,8 +83,19 @@ def total_ss(pts: DataFrame, features: list[str]) -> float:
 
 
 def fit_kmeans(pts: DataFrame, k: int, seed: int = SEED):
-    """k-means run until no centre moves (tol 0), at most 300 rounds."""
-    return KMeans(k=k, seed=seed, maxIter=300, tol=0.0, featuresCol="features", predictionCol="prediction").fit(pts)
+    """k-means run until no centre moves further than rounding lets it.
+
+    A run that reaches its limit of rounds starts again with a higher one;
+    after 10,000 rounds without rest it fails rather than return clusters that
+    are no local optimum. Points are put into a fixed order first, so equal data
+    and seed give equal clusters.
+    """
+    pts = in_fixed_order(pts, GUEST)
+    for rounds in (300, 10_000):
+        model = KMeans(k=k, seed=seed, maxIter=rounds, tol=CENTRE_REST, featuresCol="features", predictionCol="prediction").fit(pts)
+        if model.summary.numIter < rounds:
+            return model
+    raise RuntimeError(f"k-means with k={k} still moves after {rounds} rounds")
 
 
 def kmeans_users(pts: DataFrame, k: int, seed: int = SEED) -> DataFrame:
@@ -99,7 +113,7 @@ def kmeans_elbow(spark: SparkSession, pts: DataFrame, features: list[str], ks=EL
     rows = []
     for k in ks:
         within = tot if k == 1 else float(fit_kmeans(pts, k, seed).summary.trainingCost)
-        rows.append((k, tot, min(within, tot), tot - min(within, tot)))
+        rows.append((k, tot, within, tot - within))
     return spark.createDataFrame(rows, "k int, total_ss double, within_ss double, between_ss double")
 
 
@@ -350,6 +364,6 @@ def run_guest_clusters(spark: SparkSession, data_dir: str, out_dir: str | None =
         write_table(cv, f"{out}/{name}/clustered_guests")
         for prof in (cluster_revenue, cluster_extremes, cluster_by_month, cluster_by_hour, cluster_holidays,
                      cluster_discounts, cluster_revenue_per_day):
-            write_table(prof(cv).coalesce(1), f"{out}/{name}/{prof.__name__}")
+            write_table(prof(cv).repartition(1), f"{out}/{name}/{prof.__name__}")
         results.append(assign.select(F.lit(name).alias("group"), GUEST, "cluster_number"))
     return reduce(DataFrame.unionByName, results)

@@ -213,19 +213,17 @@ def visit_gaps(rows: DataFrame) -> DataFrame:
     )
 
 
-def avg_days_between(gaps: DataFrame, include_first: bool = True) -> DataFrame:
-    """Per guest mean gap in days, rounded to 3 decimals.
+def avg_days_between(rows: DataFrame, include_first: bool = True) -> DataFrame:
+    """Per guest mean gap between visits in days, rounded to 3 decimals.
 
     ``include_first=True`` counts the first visit as a zero gap (denominator =
-    visits); ``False`` averages the n-1 real gaps, 0 for one-visit guests.
+    visits); ``False`` averages the n-1 real gaps, 0 for one-visit guests. The
+    gaps of a guest add up to the time from first to last visit, so the visits
+    need no ordering.
     """
-    if include_first:
-        value = F.round(F.avg("days_bt_visits"), 3)
-    else:
-        value = F.coalesce(
-            F.round(F.avg(F.when(F.col("which_visit") > 1, F.col("days_bt_visits"))), 3), F.lit(0.0)
-        )
-    return gaps.groupBy(GUEST).agg(value.alias("avg_days_bt_visits"))
+    gaps = F.count(F.lit(1)) - F.lit(0 if include_first else 1)
+    mean = F.try_divide(F.max("open_s") - F.min("open_s"), gaps * F.lit(86400))
+    return rows.groupBy(GUEST).agg(F.coalesce(F.round(mean, 3), F.lit(0.0)).alias("avg_days_bt_visits"))
 
 
 def same_day_visits(fact: DataFrame, key: str = "month_day") -> DataFrame:
@@ -348,7 +346,7 @@ def user_view(reservations: DataFrame, pos: DataFrame, items: DataFrame) -> Data
     are kept out of the view (see :func:`favourites`) so that it stays one row
     per guest.
     """
-    return user_view_from_rows(guest_ordered(visit_rows(reservations, pos)), reservations, items)
+    return user_view_from_rows(checkpointed(visit_rows(reservations, pos)), reservations, items)
 
 
 def user_view_from_rows(rows: DataFrame, reservations: DataFrame, items: DataFrame) -> DataFrame:
@@ -365,7 +363,7 @@ def user_view_from_rows(rows: DataFrame, reservations: DataFrame, items: DataFra
     view = reduce(lambda a, b: a.join(b, GUEST), parts)
     left = [
         state_visits(reservations),
-        avg_days_between(visit_gaps(rows)),
+        avg_days_between(rows),
         same_day_visits(fact),
     ]
     view = reduce(lambda a, b: a.join(b, GUEST, "left"), left, view)
@@ -380,7 +378,7 @@ def legacy_user_view(reservations: DataFrame, pos: DataFrame, items: DataFrame)
     last-visit block next to the first-visit block, item spend by loyalty
     category, and the average gap over the n-1 real gaps.
     """
-    rows = visit_rows(reservations, pos)
+    rows = checkpointed(visit_rows(reservations, pos))
     fact = with_fact_columns(rows, LEGACY_RULES).withColumn("happy_hour_visit", F.lit(0))
     spend = loyalty_category_spend(items)
     parts = [
@@ -391,7 +389,7 @@ def legacy_user_view(reservations: DataFrame, pos: DataFrame, items: DataFrame)
         code_visits(code_by_reservation(rows)),
     ]
     view = reduce(lambda a, b: a.join(b, GUEST), parts)
-    left = [state_visits(reservations), avg_days_between(visit_gaps(rows), include_first=False), same_day_visits(fact)]
+    left = [state_visits(reservations), avg_days_between(rows, include_first=False), same_day_visits(fact)]
     view = reduce(lambda a, b: a.join(b, GUEST, "left"), left, view)
     return view.na.fill(0, subset=["Cancelled_visits", "No_Show_visits", "avg_days_bt_visits", "same_day_visits"])
 
@@ -466,12 +464,12 @@ def run_visit_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_avg_days_between(spark: SparkSession, data_dir: str) -> DataFrame:
     r, p, _ = _inputs(spark, data_dir)
-    return avg_days_between(visit_gaps(visit_rows(r, p)))
+    return avg_days_between(visit_rows(r, p))
 
 
 def run_avg_gap_excl_first(spark: SparkSession, data_dir: str) -> DataFrame:
     r, p, _ = _inputs(spark, data_dir)
-    return avg_days_between(visit_gaps(visit_rows(r, p)), include_first=False)
+    return avg_days_between(visit_rows(r, p), include_first=False)
 
 
 def run_same_day_visits(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
 
+from dinerlytics.operators.stats import corr_pairs
 from dinerlytics.plans import clusters, repeat_model
 
 
@@ -95,3 +96,25 @@ def test_roc_points_match_brute_force(spark):
     for t, (tpr, fpr) in got.items():
         assert abs(tpr - (scores[labels] >= t).mean()) < 1e-12
         assert abs(fpr - (scores[~labels] >= t).mean()) < 1e-12
+
+
+def test_forest_does_not_depend_on_row_order(spark):
+    rng = np.random.default_rng(5)
+    n = 400
+    pdf = pd.DataFrame({"loyalty_user_id": range(n), "spend": rng.random(n) * 100, "server": rng.choice(["Ann", "Bo", "Cy"], n)})
+    pdf["has_repeated"] = np.where(pdf.spend + 30 * (pdf.server == "Bo") + rng.normal(0, 20, n) > 60, "yes", "no")
+    pdf["label"] = (pdf.has_repeated == "yes").astype(float)
+    pdf.loc[::50, "server"] = None
+    probabilities = []
+    for rows in (spark.createDataFrame(pdf), spark.createDataFrame(pdf.sample(frac=1, random_state=1)).repartition(5)):
+        model = repeat_model.fit_repeat_model(rows, ["spend"], ["server"])
+        unseen = spark.createDataFrame(pdf.assign(server="Di")).union(spark.createDataFrame(pdf))
+        probabilities.append(sorted(map(tuple, repeat_model.score(model, unseen).collect())))
+    assert probabilities[0] == probabilities[1]
+
+
+def test_small_spread_around_a_large_mean_still_correlates(spark):
+    x = np.random.default_rng(2).random(200)
+    pdf = pd.DataFrame({"a": 1e6 + x, "b": -x, "c": 7.0})
+    r = {(p["a"], p["b"]): p["r"] for p in corr_pairs(spark.createDataFrame(pdf), ["a", "b", "c"]).collect()}
+    assert abs(r["a", "b"] + 1) < 1e-6 and r["a", "c"] is None and r["b", "c"] is None

@@ -1,6 +1,7 @@
 """Generic operators against brute-force computations on small made-up rows."""
 
 import math
+import os
 import random
 
 import numpy as np
@@ -11,7 +12,10 @@ from dinerlytics.functions.text import clean_name, parse_decimal
 from dinerlytics.operators.profile import column_profile, duplicate_rows, labelled_bins, null_counts
 from dinerlytics.operators.reports import box_stats, count_ratio, percentile_of, top_n_ties
 from dinerlytics.operators.stats import corr_pairs, greedy_correlated, near_zero_var
-from dinerlytics.operators.versions import latest_version
+from dinerlytics.operators.versions import latest_version, merge_latest
+from dinerlytics.plans.quality import orphan_item_lines
+from dinerlytics.sources.tables import typed_items
+from tests.rows import frames, item, ticket
 
 
 def test_parse_decimal_and_names(spark):
@@ -124,3 +128,27 @@ def test_latest_version_is_order_independent_and_idempotent(spark):
     shuffled = sorted(latest_version(df.orderBy(F.rand(5)), ["k"], order).collect())
     assert once == twice == shuffled
     assert {r["k"]: r["v"] for r in once} == {1: "a", 2: "e"}
+
+
+def test_merges_keep_earlier_versions(spark, scratch):
+    target = scratch + "/table"
+    order = [F.col("t")]
+    first = spark.createDataFrame([(1, 1, "a"), (2, 1, "b")], "id int, t int, v string")
+    second = spark.createDataFrame([(2, 2, "c"), (3, 1, "d"), (1, 0, "old")], "id int, t int, v string")
+    old = merge_latest(spark, target, first, ["id"], order)
+    os.makedirs(target + "/v=000002")  # left by a merge that stopped before it wrote anything
+    new = merge_latest(spark, target, second, ["id"], order)
+    assert sorted(r["v"] for r in spark.read.parquet(old).collect()) == ["a", "b"]
+    assert sorted(r["v"] for r in spark.read.parquet(new).collect()) == ["a", "c", "d"]
+    again = merge_latest(spark, target, second, ["id"], order)
+    assert again != new and sorted(r["v"] for r in spark.read.parquet(again).collect()) == ["a", "c", "d"]
+
+
+def test_orphan_lines_name_each_missing_ticket_once(spark):
+    _, pos, items = frames(
+        spark,
+        tickets=[ticket(1, 10, "2016-05-01 19:00")],
+        items=[item(7, 1, 10, "Food", "5"), item(8, 2, 10, "Food", "5"), item(8, 2, 10, "Food", "5"), item(8, 3, 10, "Food", "5")],
+    )
+    got = sorted((r["loyalty_visit_item_id"], r["ref"]) for r in orphan_item_lines(pos, typed_items(items)).collect())
+    assert got == [(8, 2), (8, 3)]

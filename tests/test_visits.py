@@ -136,10 +136,10 @@ def test_gaps_ties_and_same_day_keys(spark):
     assert [gaps[b]["which_visit"] for b in (1, 2, 3, 4)] == [1, 2, 3, 4]
     assert gaps[1]["days_bt_visits"] == 0.0 and gaps[4]["days_bt_visits"] == 0.0
     assert abs(gaps[2]["days_bt_visits"] - 294.0) < 1e-9
-    avg = {a["loyalty_user_id"]: a["avg_days_bt_visits"] for a in guests.avg_days_between(guests.visit_gaps(rows)).collect()}
+    avg = {a["loyalty_user_id"]: a["avg_days_bt_visits"] for a in guests.avg_days_between(rows).collect()}
     excl = {
         a["loyalty_user_id"]: a["avg_days_bt_visits"]
-        for a in guests.avg_days_between(guests.visit_gaps(rows), include_first=False).collect()
+        for a in guests.avg_days_between(rows, include_first=False).collect()
     }
     assert avg[20] == 0.0 and excl[20] == 0.0
     assert abs(excl[10] - round(avg[10] * 4 / 3, 3)) < 2e-3
