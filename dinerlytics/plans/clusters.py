@@ -34,6 +34,8 @@ GUEST = "loyalty_user_id"
 ELBOW_KS = tuple(range(1, 13))
 # Clusters per guest group.
 K_ALL, K_FIRST_TIME, K_REPEAT = 6, 8, 6
+# Clusters of all guests on features freed of redundant ones.
+K_REDUCED = 7
 CLUSTER_CUTOFF = 0.7
 SEED = 42
 # Centres that move less than this (in standard deviations) are at rest.
@@ -367,3 +369,23 @@ def run_guest_clusters(spark: SparkSession, data_dir: str, out_dir: str | None =
             write_table(prof(cv).repartition(1), f"{out}/{name}/{prof.__name__}")
         results.append(assign.select(F.lit(name).alias("group"), GUEST, "cluster_number"))
     return reduce(DataFrame.unionByName, results)
+
+
+def run_reduced_guest_clusters(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Each guest's cluster on features freed of redundant ones, beside that on all features.
+
+    Also writes the elbow table of the reduced features, the guests per pair of
+    clusters, and the guest view with the reduced cluster.
+    """
+    out = out_dir or new_run_dir(spark, "reduced_clusters")
+    view, feats, _, full = _assigned(spark, data_dir)
+    pairs = checkpointed(corr_pairs(view, feats))
+    kept = correlated_columns(spark, pairs, feats, CLUSTER_CUTOFF).where("NOT dropped").collect()
+    kept = [row["feature"] for row in kept]
+    pts = checkpointed(points(view, kept))
+    reduced = kmeans_users(pts, K_REDUCED).withColumnRenamed("cluster_number", "reduced_cluster")
+    both = checkpointed(reduced.join(full.withColumnRenamed("cluster_number", "full_cluster"), GUEST))
+    write_table(kmeans_elbow(spark, pts, kept), f"{out}/elbow")
+    write_table(both.groupBy("reduced_cluster", "full_cluster").count().repartition(1), f"{out}/guests_per_pair")
+    write_table(view.join(both.select(GUEST, "reduced_cluster"), GUEST), f"{out}/clustered_guests")
+    return both

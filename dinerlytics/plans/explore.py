@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dinerlytics.operators.profile import column_profile, duplicate_rows, labelled_bins, null_counts, numeric_summary
@@ -18,6 +18,17 @@ from dinerlytics.sources.tables import read_raw, typed_items
 from dinerlytics.plans.guests import ITEM_LINES_CTE
 
 RAW_TABLES = ("reservations", "pos", "pos_items")
+# Columns of the distribution report: texts by value, numbers by bins of a width.
+REPORT_TEXTS = {
+    "reservations": ("code", "state", "server_name", "table_name"),
+    "pos": ("server_name", "table_name"),
+    "pos_items": ("item_name", "item_category_name", "item_subcategory_name", "loyalty_category_name"),
+}
+REPORT_NUMBERS = {
+    "reservations": {"party_size": 1},
+    "pos": {"cover_count": 1, "spend": 10, "discount": 10},
+    "pos_items": {"quantity": 1, "amount": 10, "amount_per_unit": 10},
+}
 # Left-closed party-size bin starts; the last bin is open.
 PARTY_BREAKS = (1, 3, 5, 7, 11)
 # Bookings above this count mark an account as a house or error account.
@@ -55,6 +66,40 @@ def party_size_histogram(reservations: DataFrame) -> DataFrame:
     return current_bookings(reservations).groupBy("party_size").agg(F.count(F.lit(1)).alias("n")).orderBy(F.desc("n"), "party_size")
 
 
+def distributions(df: DataFrame, table_name: str, texts, widths: dict[str, float]) -> DataFrame:
+    """Rows per value of text columns and per bin of number columns, ranked by number of rows.
+
+    A bin starts at the largest multiple of its column's width not above the
+    number. Missing and empty texts are values of their own. The table is read
+    once for all columns; ranks run over one row per value.
+    """
+    def cell(column: str, value=F.lit(None), bin_start=F.lit(None)):
+        return F.struct(
+            F.lit(column).alias("column_name"), value.cast("string").alias("value"), bin_start.cast("double").alias("bin_start")
+        )
+
+    cells = [cell(c, value=F.col(c)) for c in texts]
+    cells += [cell(c, bin_start=F.floor(F.col(c) / width) * width) for c, width in widths.items()]
+    counts = df.select(F.explode(F.array(*cells)).alias("cell")).select("cell.*")
+    counts = counts.groupBy("column_name", "value", "bin_start").agg(F.count(F.lit(1)).alias("n"))
+    order = Window.partitionBy("column_name").orderBy(F.desc("n"), F.asc_nulls_last("value"), F.asc_nulls_last("bin_start"))
+    return counts.select(
+        F.lit(table_name).alias("table_name"),
+        "column_name",
+        F.row_number().over(order).cast("long").alias("position"),
+        "value",
+        "bin_start",
+        "n",
+        (F.lit(100.0) * F.col("n") / df.select(F.count(F.lit(1))).scalar()).alias("percent"),
+    )
+
+
+def distribution_report(tables: dict[str, DataFrame]) -> DataFrame:
+    """:func:`distributions` of the exports' columns in one sorted listing."""
+    parts = [distributions(df, name, REPORT_TEXTS[name], REPORT_NUMBERS[name]) for name, df in tables.items()]
+    return reduce(DataFrame.unionByName, parts).orderBy("table_name", "column_name", "position")
+
+
 def party_bins(reservations: DataFrame, breaks=PARTY_BREAKS) -> DataFrame:
     b = labelled_bins(F.col("party_size"), breaks)
     return current_bookings(reservations).groupBy(b.alias("label")).agg(F.count(F.lit(1)).alias("n"))
@@ -230,6 +275,11 @@ def run_ordinal_filter(spark, data_dir):
     return ordinal_filter(_raw(spark, data_dir, "pos"))
 
 
+def run_distribution_report(spark, data_dir):
+    tables = {name: read_raw(spark, data_dir, name) for name in RAW_TABLES}
+    return distribution_report(tables | {"pos_items": typed_items(tables["pos_items"])})
+
+
 # Reference SQL (DuckDB dialect) over the raw exports --------------------------------
 
 _CUR_R = "(SELECT * FROM reservations WHERE ordinal = 1)"
@@ -307,3 +357,15 @@ def _null_counts_sql() -> str:
 
 
 NULL_COUNTS_SQL = _null_counts_sql()
+
+_COUNTED_CELLS = [
+    f"SELECT '{table}' AS table_name, '{c}' AS column_name, {value} AS value, {start} AS bin_start, count(*) AS n, "
+    f"100.0 * count(*) / (SELECT count(*) FROM {source}) AS percent FROM {source} GROUP BY ALL"
+    for table, source in (("reservations", "reservations"), ("pos", "pos"), ("pos_items", "items"))
+    for c, value, start in [(c, c, "CAST(NULL AS DOUBLE)") for c in REPORT_TEXTS[table]]
+    + [(c, "CAST(NULL AS VARCHAR)", f"CAST(floor({c} / {w}) * {w} AS DOUBLE)") for c, w in REPORT_NUMBERS[table].items()]
+]
+DISTRIBUTION_REPORT_SQL = "WITH " + ITEM_LINES_CTE + ", cells AS (" + " UNION ALL ".join(_COUNTED_CELLS) + """)
+SELECT table_name, column_name, row_number() OVER (PARTITION BY table_name, column_name
+    ORDER BY n DESC, value NULLS LAST, bin_start NULLS LAST) AS position, value, bin_start, n, percent
+FROM cells ORDER BY table_name, column_name, position"""

@@ -607,11 +607,13 @@ gaps AS (
 VISIT_GAPS_SQL = _WITH_FACT + _GAPS_CTE + "\nSELECT * FROM gaps"
 
 AVG_DAYS_BETWEEN_SQL = _WITH_FACT + _GAPS_CTE + """
-SELECT loyalty_user_id, round(avg(days_bt_visits), 3) AS avg_days_bt_visits FROM gaps GROUP BY ALL"""
+SELECT loyalty_user_id, round(sum(round(days_bt_visits * 86400)) / (86400 * count(*)), 3) AS avg_days_bt_visits
+FROM gaps GROUP BY ALL"""
 
 AVG_GAP_EXCL_FIRST_SQL = _WITH_FACT + _GAPS_CTE + """
-SELECT loyalty_user_id, coalesce(round(avg(days_bt_visits) FILTER (WHERE which_visit > 1), 3), 0.0)
-  AS avg_days_bt_visits FROM gaps GROUP BY ALL"""
+SELECT loyalty_user_id, CASE WHEN count(*) > 1
+  THEN round(sum(round(days_bt_visits * 86400)) / (86400 * (count(*) - 1)), 3) ELSE 0.0 END AS avg_days_bt_visits
+FROM gaps GROUP BY ALL"""
 
 SAME_DAY_VISITS_SQL = _WITH_FACT + """
 SELECT loyalty_user_id,
