@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from dinerlytics.session import checkpointed
+
 # Ranges of values that running counts are cut into.
 VALUE_RANGES = 256
 
@@ -55,10 +57,10 @@ def null_safe_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: st
 
 
 def value_counts(df: DataFrame, value: str | Column, by: Sequence[str] = ()) -> DataFrame:
-    """One row per group and non-null value ``_v`` with its number of rows ``_f``."""
+    """One row per group and non-null value ``_v`` with its number of rows ``_f``, stored for its several uses."""
     v = F.col(value) if isinstance(value, str) else value
     rows = df.select(*by, v.alias("_v")).filter(F.col("_v").isNotNull())
-    return rows.groupBy(*by, "_v").agg(F.count(F.lit(1)).alias("_f"))
+    return checkpointed(rows.groupBy(*by, "_v").agg(F.count(F.lit(1)).alias("_f")))
 
 
 def ranked_values(counts: DataFrame, by: Sequence[str] = (), ranges: int = VALUE_RANGES) -> DataFrame:

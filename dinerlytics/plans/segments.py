@@ -22,6 +22,7 @@ from dinerlytics.operators.reports import (
 )
 from dinerlytics.plans.guests import ITEM_CATEGORIES, reservation_view
 from dinerlytics.functions.text import clean_name
+from dinerlytics.session import checkpointed
 from dinerlytics.sources.tables import read_raw, typed_items
 from dinerlytics.plans.guests import RESERVATION_VIEW_CTES
 
@@ -405,7 +406,7 @@ def run_return_counts(spark, data_dir):
 
 
 def run_spend_by_visit_no(spark, data_dir):
-    return spend_by_visit_no(labelled_view(spark, data_dir))
+    return spend_by_visit_no(checkpointed(labelled_view(spark, data_dir)))
 
 
 def run_party_share(spark, data_dir):
@@ -447,44 +448,44 @@ def run_table_share(spark, data_dir):
 
 
 def run_box_spend_by_day(spark, data_dir):
-    return box_spend_by(labelled_view(spark, data_dir), "day_visit")
+    return box_spend_by(checkpointed(labelled_view(spark, data_dir)), "day_visit")
 
 
 def run_box_spend_by_daypart(spark, data_dir):
-    return box_spend_by(labelled_view(spark, data_dir), "time_of_day")
+    return box_spend_by(checkpointed(labelled_view(spark, data_dir)), "time_of_day")
 
 
 def run_box_spend_by_happy_hour(spark, data_dir):
-    return box_spend_by(labelled_view(spark, data_dir), "happy_hour_visit")
+    return box_spend_by(checkpointed(labelled_view(spark, data_dir)), "happy_hour_visit")
 
 
 def run_box_spend_by_code(spark, data_dir):
-    return box_spend_by(labelled_view(spark, data_dir), "code")
+    return box_spend_by(checkpointed(labelled_view(spark, data_dir)), "code")
 
 
 def run_box_spend_by_party(spark, data_dir):
-    return box_spend_by_party(labelled_view(spark, data_dir))
+    return box_spend_by_party(checkpointed(labelled_view(spark, data_dir)))
 
 
 def run_box_spend_by_server(spark, data_dir):
-    lv = labelled_view(spark, data_dir)
+    lv = checkpointed(labelled_view(spark, data_dir))
     return box_spend_by_server(lv, server_scorecard(lv))
 
 
 def run_box_discount(spark, data_dir):
-    return box_discount(labelled_view(spark, data_dir))
+    return box_discount(checkpointed(labelled_view(spark, data_dir)))
 
 
 def run_box_discount_pct(spark, data_dir):
-    return box_discount_pct(labelled_view(spark, data_dir))
+    return box_discount_pct(checkpointed(labelled_view(spark, data_dir)))
 
 
 def run_box_days_between(spark, data_dir):
-    return box_days_between(labelled_view(spark, data_dir))
+    return box_days_between(checkpointed(labelled_view(spark, data_dir)))
 
 
 def run_box_category_spend(spark, data_dir):
-    return box_category_spend(labelled_view(spark, data_dir))
+    return box_category_spend(checkpointed(labelled_view(spark, data_dir)))
 
 
 # Reference SQL (DuckDB dialect) over the raw exports --------------------------------
