@@ -14,8 +14,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dinerlytics.llm.components import connected_components, smallest_linked, stored
+from dinerlytics.llm.components import smallest_linked, stored
 from dinerlytics.llm.vectors import matrix, unit, usable
+from dinerlytics.operators.links import connected_components
 
 BLOCK = 2048  # vectors of a label that are compared with another such block in one group
 SLAB = 512

@@ -18,7 +18,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dinerlytics.llm.components import connected_components, smallest_linked, stored
+from dinerlytics.llm.components import smallest_linked, stored
+from dinerlytics.operators.links import connected_components
 
 SHINGLES_AT_ONCE = 100_000
 #: Fingerprints compared at once: small cells are put together up to the first number, large ones split by the second.
