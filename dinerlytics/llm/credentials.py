@@ -13,7 +13,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dinerlytics.llm.components import stored
 from dinerlytics.llm.intervals import between, document_key, merge_intervals, with_text
 
 
@@ -62,8 +61,9 @@ def _matches(part: Part, order: int) -> Column:
 
 
 def find_secrets(docs: DataFrame, scope: int = 300) -> DataFrame:
-    """(doc, kind, start, end) of all certain parts and of the weak ones with a complementary part within ``scope`` characters.
+    """(doc, kind, start, end) of all certain parts and of the weak ones with a complementary part before or after them.
 
+    At most ``scope`` characters lie between the two, however long they are.
     kind is the position in PARTS; start and end count code points, end
     exclusive. Null and empty texts have none.
     """
@@ -72,19 +72,16 @@ def find_secrets(docs: DataFrame, scope: int = 300) -> DataFrame:
     up_to = Window.partitionBy("doc", "kind").orderBy("n").rowsBetween(Window.unboundedPreceding, 0)
     end = F.sum(F.col("gap") + F.col("length")).over(up_to)
     of_kind = lambda test: F.col("kind").isin([k for k, part in enumerate(PARTS) if test(part)])
-    found = stored(
-        rows.withColumn("end", end).where("valid")
-        .select("doc", "kind", (F.col("end") - F.col("length")).alias("start"), "end", of_kind(lambda p: p.secret).alias("secret"))
-        .withColumn("bin", F.floor(F.col("start") / scope))
-    )
-    # Interval join: the first and last part of each bin say whether its own or a neighbouring bin has one in reach.
-    reach = found.groupBy("doc", "secret", "bin").agg(F.min("start").alias("first"), F.max("start").alias("last"))
-    reach = reach.select("doc", (~F.col("secret")).alias("secret"), "first", "last", F.explode(F.array(*[F.col("bin") + k for k in (-1, 0, 1)])).alias("bin"))
-    weak, near = found.where(of_kind(lambda p: not p.certain)).alias("weak"), reach.alias("near")
-    within = F.least(*[F.abs(F.col("weak.start") - F.col(f"near.{x}")) for x in ("first", "last")]) <= scope
-    same = [F.col(f"weak.{x}") == F.col(f"near.{x}") for x in ("doc", "secret", "bin")]
-    linked = weak.join(near, same[0] & same[1] & same[2] & within, "left_semi")
-    return found.where(of_kind(lambda p: p.certain)).unionByName(linked).select("doc", "kind", "start", "end")
+    found = rows.withColumn("end", end).where("valid").select("doc", "kind", (F.col("end") - F.col("length")).alias("start"), "end")
+    # A part looks back from its start for ends of others, and ahead from its end for their starts.
+    sides = F.array(F.struct(F.lit(True).alias("opens"), F.col("start").alias("at")), F.struct(F.lit(False).alias("opens"), F.col("end").alias("at")))
+    points = found.withColumn("secret", of_kind(lambda p: p.secret)).withColumn("side", F.explode(sides)).select("*", "side.*")
+    place = Window.partitionBy("doc").orderBy("at")
+    near = lambda secret: F.when(
+        F.col("opens"), F.max(~F.col("opens") & (F.col("secret") == secret)).over(place.rangeBetween(-scope, 0))
+    ).otherwise(F.max(F.col("opens") & (F.col("secret") == secret)).over(place.rangeBetween(0, scope)))
+    linked = points.withColumn("linked", F.when(F.col("secret"), near(False)).otherwise(near(True)))
+    return linked.where(of_kind(lambda p: p.certain) | F.col("linked")).select("doc", "kind", "start", "end").distinct()
 
 
 def secret_spans(docs: DataFrame, scope: int = 300) -> DataFrame:

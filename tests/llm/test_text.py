@@ -155,3 +155,19 @@ def test_secrets(spark, docs, empty):
     assert masked[0]["text"] == 'é [SECRET]" token:short' and masked[3]["text"] == texts[3]
     assert not re.search("bob1|db.test", masked[2]["text"])
     assert credentials.redact_secrets(docs).count() == len(ODD) + 2 and credentials.secret_spans(empty).count() == 0
+
+
+def found_secrets(spark, texts):
+    given = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = by_id(credentials.secret_spans(given))
+    return [[(credentials.PARTS[s["kind"]].kind, text[s["start"] : s["end"]]) for s in rows[n]["spans"]] for n, text in enumerate(texts)]
+
+
+def test_secrets_reach_across_the_gap_between_parts(spark):
+    # Credentials made up for the test.
+    key, signed = "Ab3+" * 400, "https://db.test/?" + "x." * 400
+    gap = lambda n: " " + "." * (n - 2) + " "
+    assert found_secrets(spark, [f"{key} user=bob1", f"{key} https://db.test", f"{signed} {key}", f"user=bob1{gap(300)}{key}", f"{key}{gap(300)}user=bob1", f"{key}{gap(301)}user=bob1"]) == [
+        [("key", key), ("account", "user=bob1")], [("key", key), ("endpoint", "https://db.test")], [("endpoint", signed), ("key", key)],
+        [("account", "user=bob1"), ("key", key)], [("key", key), ("account", "user=bob1")], [],
+    ]
