@@ -40,6 +40,7 @@ PARTS = [
     Part("key", f"(?<!{TOKEN})(?={TOKEN}{{32}})(?={TOKEN}*[0-9])(?={TOKEN}*[A-Z])(?={TOKEN}*[a-z]){TOKEN}+", True, False),
     Part("endpoint", r"""https?://[^\s"'<>]+""", False, False),
 ]
+NAME, ADDRESS, SECRET, PATH = 1, 2, 4, 8
 
 
 def _matches(part: Part, order: int) -> Column:
@@ -64,6 +65,10 @@ def find_secrets(docs: DataFrame, scope: int = 300) -> DataFrame:
     """(doc, kind, start, end) of all certain parts and of the weak ones with a complementary part before or after them.
 
     At most ``scope`` characters lie between the two, however long they are.
+    Parts that overlap do not complete each other, except that a certain secret
+    completes the address or name that holds it. A random-looking string within
+    an address is often its plain path: only a name completes it, and it
+    completes no address, so that links alone are no secrets.
     kind is the position in PARTS; start and end count code points, end
     exclusive. Null and empty texts have none.
     """
@@ -73,15 +78,24 @@ def find_secrets(docs: DataFrame, scope: int = 300) -> DataFrame:
     end = F.sum(F.col("gap") + F.col("length")).over(up_to)
     of_kind = lambda test: F.col("kind").isin([k for k, part in enumerate(PARTS) if test(part)])
     found = rows.withColumn("end", end).where("valid").select("doc", "kind", (F.col("end") - F.col("length")).alias("start"), "end")
+    address, certain = of_kind(lambda p: p.kind == "endpoint"), of_kind(lambda p: p.certain)
+    in_address = F.max(F.when(address, F.col("end"))).over(Window.partitionBy("doc").orderBy("start")) > F.col("start")
+    path = of_kind(lambda p: p.kind == "key") & F.coalesce(in_address, F.lit(False))
+    # What a part is, and which of these complete it, as sums of NAME, ADDRESS, SECRET and PATH.
+    being = F.when(path, PATH).when(of_kind(lambda p: p.secret), SECRET).when(address, ADDRESS).otherwise(NAME)
+    needs = F.when(path, NAME).when(of_kind(lambda p: p.secret), NAME + ADDRESS).when(address, SECRET).otherwise(SECRET + PATH)
     # A part looks back from its start for ends of others, and ahead from its end for their starts.
     sides = F.array(F.struct(F.lit(True).alias("opens"), F.col("start").alias("at")), F.struct(F.lit(False).alias("opens"), F.col("end").alias("at")))
-    points = found.withColumn("secret", of_kind(lambda p: p.secret)).withColumn("side", F.explode(sides)).select("*", "side.*")
+    points = found.withColumn("being", being).withColumn("needs", needs).withColumn("side", F.explode(sides)).select("*", "side.*")
     place = Window.partitionBy("doc").orderBy("at")
-    near = lambda secret: F.when(
-        F.col("opens"), F.max(~F.col("opens") & (F.col("secret") == secret)).over(place.rangeBetween(-scope, 0))
-    ).otherwise(F.max(F.col("opens") & (F.col("secret") == secret)).over(place.rangeBetween(0, scope)))
-    linked = points.withColumn("linked", F.when(F.col("secret"), near(False)).otherwise(near(True)))
-    return linked.where(of_kind(lambda p: p.certain) | F.col("linked")).select("doc", "kind", "start", "end").distinct()
+    before = F.bit_or(F.when(~F.col("opens"), F.col("being"))).over(place.rangeBetween(-scope, 0))
+    after = F.bit_or(F.when(F.col("opens"), F.col("being"))).over(place.rangeBetween(0, scope))
+    near = F.when(F.col("opens"), before).otherwise(after)
+    # Certain secrets that start within a part make its two counts differ.
+    secrets = F.count(F.when(F.col("opens") & certain & (F.col("being") == SECRET), 1)).over(place)
+    seen = points.withColumn("linked", F.coalesce(near.bitwiseAND(F.col("needs")) > 0, F.lit(False))).withColumn("secrets", secrets)
+    parts = seen.groupBy("doc", "kind", "start", "end").agg(F.max("linked").alias("linked"), (F.max("secrets") > F.min("secrets")).alias("holds"))
+    return parts.where(certain | F.col("linked") | (F.col("holds") & ~of_kind(lambda p: p.secret))).select("doc", "kind", "start", "end")
 
 
 def secret_spans(docs: DataFrame, scope: int = 300) -> DataFrame:

@@ -171,3 +171,14 @@ def test_secrets_reach_across_the_gap_between_parts(spark):
         [("key", key), ("account", "user=bob1")], [("key", key), ("endpoint", "https://db.test")], [("endpoint", signed), ("key", key)],
         [("account", "user=bob1"), ("key", key)], [("key", key), ("account", "user=bob1")], [],
     ]
+
+
+def test_links_are_no_secrets_of_their_own(spark):
+    # Credentials made up for the test.
+    link, key = "https://en.wikipedia.org/wiki/2010_FIFA_World_Cup_qualification", "Ab3dEf4" * 6
+    path = link[link.index("org/") :]
+    texts = [link, f"{link} and {link}", f"client_id={key}", f"{link} {key}", f"user=bob1 {link}", "https://db.test/?password=hunter22"]
+    assert found_secrets(spark, texts) == [
+        [], [], [], [("endpoint", link), ("key", key)], [("account", "user=bob1"), ("key", path)],
+        [("endpoint", texts[5]), ("assign", "password=hunter22")],
+    ]
