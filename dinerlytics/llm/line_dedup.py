@@ -24,10 +24,12 @@ def repeated_runs(docs: DataFrame, min_chars: int = 10) -> DataFrame:
 
     A stretch of 1, 2, 4, 8 ... lines is deleted if the same lines stand further
     ahead, in a document of smaller doc_id or earlier in the same one, and have at
-    least ``min_chars`` characters together. Short lines thus go only with a
-    longer run. Documents without such lines are left out.
+    least ``min_chars`` characters together, white space not counted. Short,
+    blank and merely indented lines thus go only with a longer run. Documents
+    without such lines are left out.
     """
-    line = F.transform(F.split("text", "\n"), lambda x: F.struct(F.xxhash64(x).alias("name"), F.char_length(x).cast("long").alias("chars")))
+    chars = lambda x: F.char_length(F.regexp_replace(x, r"(?U)\s+", "")).cast("long")
+    line = F.transform(F.split("text", "\n"), lambda x: F.struct(F.xxhash64(x).alias("name"), chars(x).alias("chars")))
     lines = docs.select(document_key(), F.posexplode(line).alias("at", "line"))
     suffixes = lines.select("doc", F.col("at").cast("long").alias("at"), "line.*", F.lit(True).alias("short_half"))
     length, found = 1, []

@@ -87,7 +87,7 @@ def kept_lines(texts, min_chars):
         for n, own in enumerate(lines):
             for at in range(len(own) - length + 1):
                 stretch = tuple(own[at : at + length])
-                if stretch in seen and sum(map(len, stretch)) >= min_chars:
+                if stretch in seen and len("".join("".join(stretch).split())) >= min_chars:
                     deleted[n].update(range(at, at + length))
                 seen.add(stretch)
         length *= 2
@@ -106,6 +106,14 @@ def test_line_dedup_equals_brute_force(spark, docs, empty):
     assert line_dedup.remove_repeated_lines(empty).count() == 0
 
 
+def test_blank_and_indented_lines_go_only_with_a_longer_run(spark):
+    bracket, blank = " " * 12 + "}", "\u00a0\t" + " " * 12
+    texts = [f"one\n{bracket}\n{blank}", f"two\n{bracket}\nx\n{blank}", f"a long enough line\n{bracket}", f"three\na long enough line\n{bracket}"]
+    given = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = by_id(line_dedup.remove_repeated_lines(given))
+    assert [got[n]["text"] for n in range(4)] == [*texts[:3], "three"]
+
+
 def test_near_duplicates_equal_brute_force(spark, docs, empty):
     rng = np.random.default_rng(4)
     words = np.array([f"w{n}" for n in range(300)])
