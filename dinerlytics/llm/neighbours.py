@@ -64,7 +64,7 @@ def nearest(
 
     Both tables have vec_id and embedding of one length; a query's own vec_id
     is no candidate. Each query scans at least the share ``scanned`` of all
-    vectors, whatever their number. Codebooks of ``centroids`` per half are
+    vectors, and in small tables at least ``k`` besides its own. Codebooks of ``centroids`` per half are
     fitted on ``sample`` vectors at most, chosen by a hash of their ids.
     Vectors without direction (null, zero, or with null or non-finite
     components) or id take no part, and repeated rows count once for each.
@@ -100,7 +100,7 @@ def nearest(
             at, first, second = [], [], []
             for row, (a, b) in enumerate(zip(*to_centres(unit(matrix(batch["embedding"]))))):
                 columns: dict[int, list[int]] = {}
-                for i, j in visit_cells(a, b, counts, scanned * counts.sum()):
+                for i, j in visit_cells(a, b, counts, max(scanned * counts.sum(), k + 1)):
                     columns.setdefault(i, []).append(j)
                 at += [row] * len(columns)
                 first += columns

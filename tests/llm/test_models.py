@@ -49,6 +49,13 @@ def test_nearest_equal_brute_force_when_all_are_scanned(vectors):
     assert neighbours.nearest(df.limit(0), df).count() == 0
 
 
+def test_nearest_of_a_small_table_are_all_others(spark):
+    rows = np.random.default_rng(8).normal(size=(6, 8)).tolist()
+    df = spark.createDataFrame(list(enumerate(rows)), "vec_id long, embedding array<double>")
+    found = {(row["query_id"], row["vec_id"]) for row in neighbours.nearest(df, df).collect()}
+    assert found == {(a, b) for a in range(6) for b in range(6) if a != b}
+
+
 def test_language_of_held_out_documents(spark, data_root):
     docs = spark.read.parquet(os.path.join(data_root, "sf0.01", "documents.parquet"))
     network = language.fit_languages(docs.where(~held_out()))
