@@ -1,11 +1,9 @@
 """Removal of repeated lines and runs of lines across documents.
 
-The lines of all documents form one sequence of line ids. Prefix doubling names
-the suffixes that begin at each line by their first 1, 2, 4, 8 ... lines: a
-name joins those of its two halves, and suffixes that share it are the interval
-of the suffix array whose common prefix has at least that many lines. Suffixes
-that nothing else shares drop out, so each round works on less, and the last
-one ends the longest repeated run. Of each interval the first copy stays.
+Stretches of 1, 2, 4, 8 ... lines are compared by name: the name of a stretch
+joins those of its two halves. Stretches that nothing else shares drop out, so
+each round works on less, and the last one ends the longest repeated run. Of
+equal stretches the first copy stays.
 """
 
 from __future__ import annotations
