@@ -53,47 +53,58 @@ def fingerprint(text: Column, words: int = 4) -> Column:
     return simhash(text)
 
 
+def near_codes(planes: np.ndarray, flips: np.ndarray, apart: np.ndarray, radius: int) -> np.ndarray | None:
+    """Bits of the codes in ``planes`` within ``radius`` of each row of ``flips``, without those set in ``apart``.
+
+    None as soon as no pair can be within the radius any more.
+    """
+    counter = [np.zeros_like(apart) for _ in range((radius + 1).bit_length())]
+    far = apart.copy()
+    for plane in range(0, 64, 2):
+        one, two = (planes[p] ^ flips[:, p, None] for p in (plane, plane + 1))
+        # A full adder takes two planes in; its carry ripples through the higher digits.
+        either = one ^ two
+        carry = (one & two) | (counter[0] & either)
+        counter[0] ^= either
+        for digit in counter[1:]:
+            digit ^= carry
+            carry &= ~digit
+        far |= carry
+        if (plane + 2) % PLANES_BETWEEN_CHECKS == 0:
+            above, equal = far.copy(), ~far
+            for k, digit in reversed(list(enumerate(counter))):
+                if radius >> k & 1:
+                    equal &= digit
+                else:
+                    above |= equal & digit
+                    equal &= ~digit
+            if not (~above).any():
+                return None
+    return ~above
+
+
 def close_pairs(codes: np.ndarray, radius: int) -> tuple[np.ndarray, np.ndarray]:
     """Positions i < j of all unsigned 64-bit codes that differ in at most ``radius`` bits, as links that keep
     each group of such codes together (not all of its pairs)."""
     n = len(codes)
     bits = np.unpackbits(codes.view(np.uint8).reshape(n, 8), axis=1, bitorder="little")
-    columns = -(-n // 64)
-    padded = np.zeros((columns * 64, 64), np.uint8)
+    padded = np.zeros((-(-n // 64) * 64, 64), np.uint8)
     padded[:n] = bits
     planes = np.ascontiguousarray(np.packbits(padded, axis=0, bitorder="little").T).view(np.uint64)
     flips = bits.astype(np.uint64) * np.uint64(0xFFFFFFFFFFFFFFFF)
     links = []
     for at in range(0, n, TILE):
-        rows = flips[at : at + TILE]
-        counter = [np.zeros((len(rows), columns), np.uint64) for _ in range((radius + 1).bit_length())]
-        far = np.zeros_like(counter[0])
-        for plane in range(0, 64, 2):
-            one, two = (planes[p] ^ rows[:, p, None] for p in (plane, plane + 1))
-            # A full adder takes two planes in; its carry ripples through the higher digits.
-            either = one ^ two
-            carry = (one & two) | (counter[0] & either)
-            counter[0] ^= either
-            for digit in counter[1:]:
-                digit ^= carry
-                carry &= ~digit
-            far |= carry
-            if (plane + 2) % PLANES_BETWEEN_CHECKS == 0:
-                above, equal = far.copy(), ~far
-                for k, digit in reversed(list(enumerate(counter))):
-                    if radius >> k & 1:
-                        equal &= digit
-                    else:
-                        above |= equal & digit
-                        equal &= ~digit
-                near = np.unpackbits((~above).view(np.uint8), axis=1, bitorder="little")[:, :n] if plane == 62 else None
-                if not (~above).any():
-                    break
-        else:
-            i, j = np.nonzero(near)
-            i += at
-            i, j = i[i < j], j[i < j]
-            if len(i) > n:
+        rows = np.arange(at, min(at + TILE, n))
+        for left in range(at, n, TILE):
+            # Each pair counts once: not a code with itself, nor with padding.
+            columns = np.arange(left, min(left + TILE, len(padded)))
+            apart = np.packbits((columns <= rows[:, None]) | (columns >= n), axis=1, bitorder="little").view(np.uint64)
+            near = near_codes(planes[:, left // 64 : (left + TILE) // 64], flips[rows], apart, radius)
+            if near is None:
+                continue
+            i, j = np.nonzero(np.unpackbits(near.view(np.uint8), axis=1, bitorder="little"))
+            i, j = i + at, j + left
+            if len(i) > 2 * TILE:
                 root = smallest_linked(i, j, n)
                 i = np.flatnonzero(root != np.arange(n))
                 j = root[i]

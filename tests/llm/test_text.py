@@ -143,6 +143,13 @@ def test_codes_at_the_radius_link_and_beyond_it_do_not():
     assert sorted(zip(a.tolist(), b.tolist())) == [(n, n + 100) for n in range(4)]
 
 
+def test_blocks_without_close_codes_are_left_early(monkeypatch):
+    codes = np.array([0, 2**64 - 1, 0xFFFFFFFF, 0x5555555555555555], np.uint64)
+    found, near_codes = [], simhash.near_codes
+    monkeypatch.setattr(simhash, "near_codes", lambda planes, *rest: found.append(near_codes(planes[:48], *rest)))
+    assert len(simhash.close_pairs(codes, 4)[0]) == 0 and found == [None]
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(n, n + 1) for n in range(1, 40)] + [(50, 50), (60, None), (71, 70)], "a long, b long")
     got = {row["id"]: row["component_id"] for row in connected_components(links).collect()}
