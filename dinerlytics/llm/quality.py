@@ -124,6 +124,20 @@ def quality_score(measured: Column, model: Discriminant | None) -> Column:
     return score(measured)
 
 
+def text_score(text: Column, model: Discriminant | None) -> Column:
+    """:func:`quality_score` of a text's statistics, measured and judged in the same call of Python."""
+    if model is None:
+        return F.lit(1.0)
+
+    @F.arrow_udf("double")
+    def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            rows = np.array([text_statistics(text.as_py()) for text in batch])
+            yield pa.array(model.score(rows) if len(batch) else np.zeros(0), pa.float64())
+
+    return score(text)
+
+
 def _learnable(measured: DataFrame, labels: DataFrame) -> DataFrame:
     return measured.where(~held_out()).join(labels.select("doc_id", "quality").where("quality IS NOT NULL"), "doc_id").select("statistics", "quality")
 
@@ -144,7 +158,7 @@ def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
 def drop_low_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``docs`` without the documents that score below THRESHOLD (see score_quality)."""
     model = fit_quality(_learnable(docs.select("doc_id", statistics(F.col("text")).alias("statistics")), labels))
-    return docs.where(quality_score(statistics(F.col("text")), model) >= THRESHOLD)
+    return docs.where(text_score(F.col("text"), model) >= THRESHOLD)
 
 
 def run_quality(spark: SparkSession, data_dir: str) -> DataFrame:
