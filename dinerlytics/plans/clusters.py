@@ -12,10 +12,12 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import PCA, VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dinerlytics.operators.kmeans import exchange, nearest_centre, rest_centres, start_centres
 from dinerlytics.operators.profile import numeric_columns
 from dinerlytics.operators.stats import (
     correlated_columns,
@@ -109,16 +111,51 @@ def kmeans_users(pts: DataFrame, k: int, seed: int = SEED) -> DataFrame:
     return pred.select(GUEST, mapping[F.col("prediction")].cast("int").alias("cluster_number"))
 
 
+def point_arrays(pts: DataFrame, features: list[str]) -> DataFrame:
+    """Guest and scaled features as an array x, stored in a fixed order."""
+    return checkpointed(in_fixed_order(pts.select(GUEST, F.array(*features).alias("x")), GUEST))
+
+
 def kmeans_elbow(spark: SparkSession, pts: DataFrame, features: list[str], ks=ELBOW_KS, seed: int = SEED) -> DataFrame:
-    """Total, within and between sums of squares for each k (k = 1 in closed form)."""
+    """Total, within and between sums of squares for each k (k = 1 in closed form).
+
+    The centres of all k move together, so each round reads the points once.
+    """
     tot = total_ss(pts, features)
+    x = point_arrays(pts, features)
+    solved = rest_centres(x, start_centres(x, GUEST, [k for k in ks if k > 1], seed))
     rows = []
     for k in ks:
-        within = tot if k == 1 else float(fit_kmeans(pts, k, seed).summary.trainingCost)
+        within = min(tot, solved[k][2]) if k > 1 else tot
         rows.append((k, tot, within, tot - within))
     return spark.createDataFrame(rows, "k int, total_ss double, within_ss double, between_ss double")
 
 
+def settled_clusters(pts: DataFrame, features: list[str], k: int, seed: int = SEED) -> DataFrame:
+    """Cluster number per guest, such that moving no single guest elsewhere lowers the sum of squares."""
+    x = point_arrays(pts, features)
+    (found,) = rest_centres(x, start_centres(x, GUEST, [k], seed)).values()
+    return nearest_centre(x, GUEST, exchange(x, *found)[0])
+
+
+def principal_axes(pts: DataFrame, features: list[str]) -> DataFrame:
+    """Guest, axis_1 and axis_2: place on the two principal components, from the mean; percent_shown: their share of the variance.
+
+    The coordinate farthest from 0 on an axis is positive. With a single feature axis_2 is 0.
+    """
+    pca = PCA(k=min(2, len(features)), inputCol="features", outputCol="axes").fit(in_fixed_order(pts, GUEST))
+    means = pts.agg(*[F.avg(f) for f in features]).first()
+    centre = [sum(m * row[i] for m, row in zip(means, pca.pc.toArray())) for i in range(pca.getK())]
+    placed = pca.transform(pts).select(GUEST, *[(vector_to_array("axes")[i] - c).alias(f"axis_{i + 1}") for i, c in enumerate(centre)])
+    placed = checkpointed(placed if pca.getK() == 2 else placed.withColumn("axis_2", F.lit(0.0)))
+    ends = placed.agg(*[f(a) for a in ("axis_1", "axis_2") for f in (F.min, F.max)]).first()
+    signs = [-1.0 if -ends[i] > ends[i + 1] else 1.0 for i in (0, 2)]
+    return placed.select(
+        GUEST, *[(F.col(a) * sign).alias(a) for a, sign in zip(("axis_1", "axis_2"), signs)],
+        F.lit(100.0 * float(sum(pca.explainedVariance))).alias("percent_shown"),
+    )
+
+
 def cluster_sizes(pts: DataFrame, assign: DataFrame, features: list[str]) -> DataFrame:
     """Per cluster: size, within sum of squares to the members' mean, between sum of squares."""
     joined = pts.join(assign, GUEST)
@@ -371,6 +408,21 @@ def run_guest_clusters(spark: SparkSession, data_dir: str, out_dir: str | None =
     return reduce(DataFrame.unionByName, results)
 
 
+def unredundant_features(view: DataFrame, features: list[str]) -> list[str]:
+    """``features`` without those that correlate with others above the clusters' cutoff."""
+    pairs = checkpointed(corr_pairs(view, features))
+    return [row["feature"] for row in correlated_columns(view.sparkSession, pairs, features, CLUSTER_CUTOFF).where("NOT dropped").collect()]
+
+
+def run_guest_cluster_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each guest's cluster on all features, and place on the two main axes of the features freed of redundant ones."""
+    view, feats = _prepared(spark, data_dir)
+    kept = unredundant_features(view, feats)
+    clusters = settled_clusters(points(view, feats), feats, K_ALL)
+    axes = principal_axes(checkpointed(points(view, kept)), kept)
+    return clusters.join(axes, GUEST).select(GUEST, "cluster_number", "axis_1", "axis_2", "percent_shown")
+
+
 def run_reduced_guest_clusters(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Each guest's cluster on features freed of redundant ones, beside that on all features.
 
@@ -379,9 +431,7 @@ def run_reduced_guest_clusters(spark: SparkSession, data_dir: str, out_dir: str
     """
     out = out_dir or new_run_dir(spark, "reduced_clusters")
     view, feats, _, full = _assigned(spark, data_dir)
-    pairs = checkpointed(corr_pairs(view, feats))
-    kept = correlated_columns(spark, pairs, feats, CLUSTER_CUTOFF).where("NOT dropped").collect()
-    kept = [row["feature"] for row in kept]
+    kept = unredundant_features(view, feats)
     pts = checkpointed(points(view, kept))
     reduced = kmeans_users(pts, K_REDUCED).withColumnRenamed("cluster_number", "reduced_cluster")
     both = checkpointed(reduced.join(full.withColumnRenamed("cluster_number", "full_cluster"), GUEST))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from dinerlytics.operators.profile import column_profile, duplicate_rows, labelled_bins, null_counts, numeric_summary
 from dinerlytics.operators.reports import pct
-from dinerlytics.sources.tables import read_raw, typed_items
+from dinerlytics.sources.tables import read_raw, typed_items, typed_pos
 from dinerlytics.plans.guests import ITEM_LINES_CTE
 
 RAW_TABLES = ("reservations", "pos", "pos_items")
@@ -184,7 +184,8 @@ def no_show_by_lead_time(reservations: DataFrame, breaks=LEAD_DAY_BREAKS) -> Dat
 
 
 def ordinal_filter(pos: DataFrame) -> DataFrame:
-    return current_tickets(pos).select("loyalty_visit_id", "ordinal", "loyalty_reservation_id", "spend")
+    """Current ticket rows with all their columns, times as timestamps."""
+    return typed_pos(current_tickets(pos))
 
 
 # Jobs over a folder of raw exports -------------------------------------------------
@@ -313,7 +314,10 @@ DISTINCT_TABLES_SQL = f"SELECT count(DISTINCT table_name) AS cnt, avg(party_size
 SERVER_ID_NAME_COUNTS_SQL = f"SELECT server_id, server_name, count(*) AS n FROM {_CUR_P} GROUP BY ALL"
 VENUE_COUNTS_SQL = _ITEMS + """
 SELECT venue_id, parent_venue_id, count(*) AS n, count(DISTINCT loyalty_visit_id) AS tickets FROM items GROUP BY ALL"""
-ORDINAL_FILTER_SQL = f"SELECT loyalty_visit_id, ordinal, loyalty_reservation_id, spend FROM {_CUR_P}"
+ORDINAL_FILTER_SQL = f"""
+SELECT * REPLACE (make_timestamp(open_date * 1000000) AS open_date, make_timestamp(visit_date * 1000000) AS visit_date,
+  make_timestamp(created_on_utc * 1000000) AS created_on_utc, make_timestamp(modified_on_utc * 1000000) AS modified_on_utc)
+FROM {_CUR_P}"""
 NO_SHOW_BY_LEAD_TIME_SQL = f"""
 SELECT CASE WHEN d IS NULL OR d < 0 THEN 'other' WHEN d < 1 THEN '0-0' WHEN d < 3 THEN '1-2' WHEN d < 7 THEN '3-6'
             WHEN d < 14 THEN '7-13' WHEN d < 30 THEN '14-29' WHEN d < 60 THEN '30-59' ELSE '60+' END AS lead_days,

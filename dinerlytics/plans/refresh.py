@@ -9,16 +9,18 @@ lie in a folder named for the exports' files, so changed exports are built anew.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dinerlytics.plans import segments
-from dinerlytics.plans.guests import reservation_view_from_rows, user_view_from_rows
+from dinerlytics.plans.guests import guest_ordered, reservation_view_from_rows, user_view_from_rows
 from dinerlytics.plans.visits import FACT_COLUMNS, visit_rows, with_fact_columns
 from dinerlytics.session import new_run_dir
-from dinerlytics.sources.tables import read_raw, typed_items, typed_pos, typed_reservations, write_table
+from dinerlytics.sources.tables import (
+    read_csv, read_csv_table, read_raw, typed_items, typed_pos, typed_reservations, write_table,
+)
 from dinerlytics.streaming.store import exists
 
 
@@ -72,6 +74,22 @@ def guest_views_refresh(spark: SparkSession, data_dir: str, out_dir: str, resume
     return spark.createDataFrame(counts, "table_name string, path string, rows long")
 
 
+def views_from_csv(spark: SparkSession, reservations: str, pos: str, items: Sequence[str], out_dir: str) -> DataFrame:
+    """Guest and booking view from exports in CSV, written as CSV below ``out_dir``; returns the booking view as written.
+
+    ``items`` are the yearly extracts of ticket lines, in any order. The exports
+    are stored as parquet first, since several steps read them and a CSV file
+    can't be read in parts.
+    """
+    raw_r = _step(spark, f"{out_dir}/reservations", lambda: read_csv_table(spark, reservations, "reservations"), resume=False)
+    raw_p = _step(spark, f"{out_dir}/pos", lambda: read_csv_table(spark, pos, "pos"), resume=False)
+    lines = _step(spark, f"{out_dir}/pos_items", lambda: typed_items(read_csv_table(spark, items, "pos_items")), resume=False)
+    rows = guest_ordered(visit_rows(raw_r, raw_p))
+    write_table(user_view_from_rows(rows, raw_r, lines), f"{out_dir}/user_view", "csv")
+    view = reservation_view_from_rows(rows, lines)
+    return read_csv(spark, write_table(view, f"{out_dir}/reservation_view", "csv"), view.schema)
+
+
 REPORT_TABLES: dict[str, Callable[[DataFrame], DataFrame]] = {
     "repeat_totals": segments.repeat_totals,
     "repeat_by_weekday": segments.repeat_by_weekday,

@@ -20,6 +20,7 @@ from dinerlytics.operators.reports import (
     share_of_total,
     top_n_ties,
 )
+from dinerlytics.operators.smooth import local_parabola
 from dinerlytics.plans.guests import ITEM_CATEGORIES, reservation_view
 from dinerlytics.functions.text import clean_name
 from dinerlytics.session import checkpointed
@@ -186,9 +187,8 @@ def category_order_rate(lv: DataFrame, categories=ITEM_CATEGORIES) -> DataFrame:
     )
 
 
-def server_scorecard(lv: DataFrame, n: int = 20, max_party: int = 10) -> DataFrame:
-    """Top-n servers by share of visits (ties kept) with revenue, discount,
-    party, check and share measures; shares are of all servers."""
+def server_measures(lv: DataFrame, max_party: int = 10) -> DataFrame:
+    """Revenue, discount, party, check and share measures of every server; shares are of all servers."""
     rows = lv.filter(F.col("party_size") <= max_party)
     t = rows.groupBy("pos_server_name").agg(
         F.count(F.lit(1)).alias("n"),
@@ -208,7 +208,7 @@ def server_scorecard(lv: DataFrame, n: int = 20, max_party: int = 10) -> DataFra
     )
     t = share_of_total(t, "n", "per_trx")
     t = share_of_total(t, "revenue", "per_revenue")
-    t = t.withColumns(
+    return t.withColumns(
         {
             "per_discount": pct(F.col("num_discount"), F.col("n")),
             "diff": F.col("per_revenue") - F.col("per_trx"),
@@ -216,7 +216,11 @@ def server_scorecard(lv: DataFrame, n: int = 20, max_party: int = 10) -> DataFra
             "per_dinner": pct(F.col("_dinner"), F.col("n")),
         }
     )
-    return top_n_ties(t, "per_trx", n).select(
+
+
+def server_scorecard(lv: DataFrame, n: int = 20, max_party: int = 10) -> DataFrame:
+    """The measures of the top-n servers by share of visits (ties kept)."""
+    return top_n_ties(server_measures(lv, max_party), "per_trx", n).select(
         "pos_server_name",
         "n",
         "revenue",
@@ -272,6 +276,19 @@ def server_trend(scorecard: DataFrame, xs=("ave_party", "per_dinner", "per_weeke
     )
 
 
+def server_trend_curve(lv: DataFrame, measures=("ave_party", "per_dinner", "per_weekends"), share: float = 0.75) -> DataFrame:
+    """Smooth curve of each measure over the servers' percent of revenue minus percent of visits.
+
+    See :func:`dinerlytics.operators.smooth.local_parabola`; a server counts by its visits.
+    """
+    everything = Window.partitionBy()
+    difference = F.try_divide(100.0 * F.col("revenue"), F.sum("revenue").over(everything)) - 100.0 * F.col("n") / F.sum("n").over(everything)
+    servers = server_measures(lv).select("pos_server_name", difference.alias("x"), "n", *[F.col(m).cast("double") for m in measures])
+    heights = local_parabola(servers, "x", list(measures), "n", share)
+    pairs = F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).alias("y"), F.get("curves", i).alias("curve")) for i, m in enumerate(measures)])
+    return heights.select("pos_server_name", "x", F.explode(pairs).alias("p")).select("pos_server_name", "p.measure", "x", "p.y", "p.curve")
+
+
 def top_tables(lv: DataFrame, n: int = 20) -> DataFrame:
     """The n tables with most visits (ties kept), with visit and revenue percents."""
     t = lv.groupBy("pos_table").agg(F.count(F.lit(1)).alias("tbl_trx"), F.sum("spend").alias("tbl_revenue"))
@@ -438,6 +455,10 @@ def run_server_trend(spark, data_dir):
     return server_trend(server_scorecard(labelled_view(spark, data_dir)))
 
 
+def run_server_trend_curve(spark, data_dir):
+    return server_trend_curve(labelled_view(spark, data_dir))
+
+
 def run_top_tables(spark, data_dir):
     return top_tables(labelled_view(spark, data_dir))
 

@@ -4,6 +4,7 @@ from dinerlytics.sources.tables import (
     ITEMS_SCHEMA,
     POS_SCHEMA,
     RESERVATIONS_SCHEMA,
+    read_csv,
     read_csv_table,
     read_raw,
     typed_items,
@@ -16,6 +17,7 @@ __all__ = [
     "ITEMS_SCHEMA",
     "POS_SCHEMA",
     "RESERVATIONS_SCHEMA",
+    "read_csv",
     "read_csv_table",
     "read_raw",
     "typed_items",

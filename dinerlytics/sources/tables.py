@@ -67,6 +67,12 @@ ITEMS_SCHEMA = T.StructType(
     [T.StructField(c, T.StringType()) for c in ITEM_ID_COLUMNS + ITEM_TEXT_COLUMNS + ITEM_NUMBER_COLUMNS]
 )
 
+# Text survives these options unchanged: null is an empty cell, blank text a pair of quotes, and line breaks and
+# quotes stand inside quotes. While reading, U+FFFF stands for null; Unicode reserves it for such use.
+CSV_FORMAT = {"header": True, "quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+CSV_WRITTEN = {**CSV_FORMAT, "nullValue": "", "emptyValue": '""', "quoteAll": False}
+CSV_READ = {**CSV_FORMAT, "nullValue": "\uffff", "emptyValue": "", "multiLine": True, "enforceSchema": False, "mode": "FAILFAST"}
+
 SCHEMAS = {"reservations": RESERVATIONS_SCHEMA, "pos": POS_SCHEMA, "pos_items": ITEMS_SCHEMA}
 
 RESERVATION_TIMES = ("made_on", "reservation_date", "created_on_utc", "modified_on_utc")
@@ -78,14 +84,23 @@ def read_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def read_csv(spark: SparkSession, paths: str | Sequence[str], schema: T.StructType) -> DataFrame:
+    """CSV files with header lines as one table, whatever their order.
+
+    Fails when a header names other columns than ``schema`` or a cell doesn't fit
+    its type. One task reads a file, as line breaks may stand inside text. A row
+    that is null in its only column would be an empty line, which is skipped.
+    """
+    return spark.read.schema(schema).options(**CSV_READ).csv([paths] if isinstance(paths, str) else list(paths))
+
+
 def read_csv_table(spark: SparkSession, paths: str | Sequence[str], name: str) -> DataFrame:
-    """Read CSV exports with a header line and the table's explicit schema.
+    """One of the three exports from CSV files.
 
     Several paths (yearly item extracts) are read as one table; header lines
-    repeated inside appended files stay as rows and are removed by typing.
+    repeated inside appended item files stay as rows and are removed by typing.
     """
-    paths = [paths] if isinstance(paths, str) else list(paths)
-    return spark.read.schema(SCHEMAS[name]).option("header", True).csv(paths)
+    return read_csv(spark, paths, SCHEMAS[name])
 
 
 def typed_reservations(raw: DataFrame) -> DataFrame:
@@ -117,11 +132,12 @@ def typed_items(raw: DataFrame) -> DataFrame:
 def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: Sequence[str] = ()) -> str:
     """Write a table, replacing what a previous run left at ``path``.
 
-    Parquet by default; ``fmt="csv"`` writes a header line and no row index.
+    Parquet by default; ``fmt="csv"`` writes a header line and no row index, and
+    :func:`read_csv` gives the same values back.
     """
     writer = df.write.mode("overwrite").format(fmt)
     if fmt == "csv":
-        writer = writer.option("header", True)
+        writer = writer.options(**CSV_WRITTEN)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)

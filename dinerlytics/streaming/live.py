@@ -6,7 +6,7 @@ bucket of the booking, or by day for the hourly job) and the keys it touches
 are recomputed from the stored rows with the same batch operators as the
 nightly jobs, then upserted as a delta. Progress lives in the streaming
 checkpoint; a replayed batch overwrites its own folders, so nothing is
-counted twice.
+counted twice. Every COMPACT_EVERY batches the files so far are merged.
 """
 
 from __future__ import annotations
@@ -19,10 +19,11 @@ from dinerlytics.functions.time import epoch_to_ts
 from dinerlytics.plans.explore import current_tickets
 from dinerlytics.plans.visits import BOOKING, visit_fact
 from dinerlytics.sources.tables import POS_SCHEMA
-from dinerlytics.streaming.store import current, read_batches, write_batch
+from dinerlytics.streaming.store import compact, current, read_batches, write_batch
 from dinerlytics.plans.visits import VISIT_FACT_CTES
 
 BUCKETS = 64
+COMPACT_EVERY = 100
 FACT_KEY = ["loyalty_user_id", "loyalty_reservation_id"]
 LIVE_FACT_COLUMNS = ["loyalty_user_id", "loyalty_reservation_id", "discount", "spend", "cover_count", "open_date"]
 
@@ -48,11 +49,15 @@ def start_live_visit_fact(
     out_dir: str,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
+    compact_every: int = COMPACT_EVERY,
 ) -> StreamingQuery:
     """Keep the visit fact under ``out_dir/fact`` current while tickets stream in."""
     store, fact = f"{out_dir}/tickets", f"{out_dir}/fact"
 
     def merge(batch: DataFrame, batch_id: int) -> None:
+        if batch_id and batch_id % compact_every == 0:
+            compact(spark, store, "bucket")
+            compact(spark, fact, key=FACT_KEY)
         batch = batch.withColumn("bucket", F.pmod(F.xxhash64(F.col(BOOKING)), F.lit(BUCKETS))).persist()
         write_batch(batch, store, batch_id, ["bucket"])
         touched = batch.filter(F.col(BOOKING) != 0).select(BOOKING, "bucket").distinct()
@@ -78,6 +83,7 @@ def start_live_hourly_revenue(
     out_dir: str,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
+    compact_every: int = COMPACT_EVERY,
 ) -> StreamingQuery:
     """Tickets and revenue per hour of opening time, late tickets folded into their hour.
 
@@ -88,6 +94,9 @@ def start_live_hourly_revenue(
     stream = current_tickets(ticket_stream(spark, source, max_files_per_trigger))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
+        if batch_id and batch_id % compact_every == 0:
+            compact(spark, store, "day")
+            compact(spark, hourly, key=["window_start"])
         rows = batch.withColumn("open_ts", epoch_to_ts(F.col("open_date")))
         rows = rows.withColumn("day", F.to_date("open_ts")).persist()
         write_batch(rows.drop("open_ts"), store, batch_id, ["day"])

@@ -45,9 +45,10 @@ def test_live_visit_fact_survives_restart(spark, data_root, scratch):
     live.start_live_visit_fact(spark, r, src, out, max_files_per_trigger=1).awaitTermination()
     for name in names[2:]:
         os.rename(os.path.join(src_all, name), os.path.join(src, name))
-    live.start_live_visit_fact(spark, r, src, out, max_files_per_trigger=1).awaitTermination()
+    live.start_live_visit_fact(spark, r, src, out, max_files_per_trigger=1, compact_every=3).awaitTermination()
     # A second restart with nothing new must not change anything.
     live.start_live_visit_fact(spark, r, src, out, max_files_per_trigger=1).awaitTermination()
+    assert any(name.startswith("base=") for name in os.listdir(os.path.join(out, "fact")))
     key = ["loyalty_user_id", "loyalty_reservation_id"]
     got = frame(live.live_visit_fact(spark, out).select(*live.LIVE_FACT_COLUMNS), key)
     want = frame(visits.visit_fact(r, read_raw(spark, d, "pos")).select(*live.LIVE_FACT_COLUMNS), key)
@@ -59,7 +60,7 @@ def test_live_hourly_revenue_matches_batch(spark, data_root, scratch):
     src = os.path.join(scratch, "src")
     split_export(spark, d, src, 3)
     out = os.path.join(scratch, "hourly")
-    live.start_live_hourly_revenue(spark, src, out, max_files_per_trigger=1).awaitTermination()
+    live.start_live_hourly_revenue(spark, src, out, max_files_per_trigger=1, compact_every=1).awaitTermination()
     got = frame(live.live_hourly_revenue(spark, out), ["window_start"])
     pos = read_raw(spark, d, "pos").filter(F.col("ordinal").isNull() | (F.col("ordinal") == 1)).distinct()
     want = frame(live.hourly_revenue(pos), ["window_start"])
