@@ -30,8 +30,10 @@ BLANKS = "\t\n\x0b\x0c\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u30
 CHUNKS = re.compile(f"[{BLANKS}]*[^{BLANKS}]+|[{BLANKS}]+").findall
 WORDS = regex.compile(SPLIT).findall
 ROWS_AT_ONCE = 200_000
+LONG_WORD = 1_000  # bytes
 CHUNKS_AT_ONCE = 200_000
 WORDS_KEPT = 400_000
+MEMORY_MB = 300  # more only for a word of over a million bytes
 
 # A row holds a token of a word, its position, and the token and position after it. In each step, best is the
 # word's leftmost pair of lowest rank (22 bits each for the positions of its two tokens), and gone the token that
@@ -57,6 +59,43 @@ WITH RECURSIVE parts AS (
     FROM parts LEFT JOIN merge USING (word)
     WHERE NOT done AND pos IS DISTINCT FROM gone_pos)
 )
+"""
+
+# The same for long words, with many contractions of a word in one step: every pair of the lowest rank among all
+# pairs near it. No token in the word is longer than {longest} bytes, so what comes before such a pair lies too far
+# away to change its tokens, and the result is that of one contraction after the other. Of pairs that overlap in a
+# row, as in a run of one letter, every other one is contracted from the left. A rank is calm if no contraction with
+# its token ranks lower; otherwise that one might come in between, and only the leftmost pair is taken.
+ENCODE_LONG_SQL = """
+WITH RECURSIVE parts AS (
+    SELECT word, pos, token, next_token, pos + 1 AS next_pos, false AS done FROM letters
+    UNION ALL
+    (WITH pairs AS (
+        SELECT word, pos, next_pos, merged, calm, lag(next_pos) OVER along = pos AND lag(merged) OVER along = merged AS goes_on,
+               row_number() OVER along AS number,
+               min(merged) OVER near AS lowest, min((merged::BIGINT << 40) | pos) OVER near = (merged::BIGINT << 40) | pos AS leftmost
+        FROM parts JOIN merges ON first = token AND second = next_token WHERE NOT done
+        WINDOW along AS (PARTITION BY word ORDER BY pos),
+               near AS (PARTITION BY word ORDER BY pos RANGE BETWEEN {longest} PRECEDING AND 2 * {longest} FOLLOWING)
+    ), ranked AS (
+        SELECT *, max(CASE WHEN goes_on THEN NULL ELSE 2 * number + (merged = lowest)::INTEGER END) OVER (PARTITION BY word ORDER BY pos) AS row_start FROM pairs
+    ), chosen AS (
+        SELECT word, pos, next_pos, merged FROM ranked
+        WHERE leftmost OR (calm AND merged = lowest AND row_start % 2 = 1 AND (number - row_start // 2) % 2 = 0)
+    ), merge AS (
+        SELECT word, merged, chosen.pos AS merged_pos, gone.pos AS gone_pos, gone.next_token AS after_token, gone.next_pos AS after_pos
+        FROM chosen JOIN parts gone USING (word) WHERE gone.pos = chosen.next_pos
+    )
+    SELECT parts.word, pos, coalesce(own.merged, token),
+           coalesce(ahead.merged, CASE WHEN own.merged IS NULL THEN next_token ELSE own.after_token END),
+           coalesce(own.after_pos, next_pos), parts.word NOT IN (SELECT word FROM merge)
+    FROM parts LEFT JOIN merge own ON own.word = parts.word AND own.merged_pos = pos
+    LEFT JOIN merge ahead ON ahead.word = parts.word AND ahead.merged_pos = coalesce(own.after_pos, next_pos)
+    WHERE NOT done AND NOT EXISTS (FROM merge gone WHERE gone.word = parts.word AND gone.gone_pos = pos))
+)
+"""
+
+DECODE_SQL = """
 SELECT word, list(token ORDER BY pos) AS ids, unhex(string_agg(hex(bytes), '' ORDER BY pos)) AS decoded
 FROM parts JOIN vocabulary USING (token) WHERE done GROUP BY word ORDER BY word
 """
@@ -75,9 +114,15 @@ class ByteEncoder:
         self.known = {token: (np.uint32(rank).tobytes(), token) for token, rank in ranks.items()}
         self.most_known = len(ranks) + WORDS_KEPT
         self.of_byte = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
-        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "300MB"})
+        self.by_length = sorted(ranks, key=len, reverse=True)
+        lowest_after = dict.fromkeys(ranks.values(), len(ranks))
+        for first, second, merged in merges:
+            lowest_after[first], lowest_after[second] = min(lowest_after[first], merged), min(lowest_after[second], merged)
+        # Without a folder for temporary files nothing is spilled to the executor's disk.
+        self.db = duckdb.connect(config={"threads": 1, "memory_limit": f"{MEMORY_MB}MB", "temp_directory": ""})
         self._create("vocabulary", token=pa.array(ranks.values(), pa.int32()), bytes=pa.array(ranks.keys(), pa.binary()))
-        self._create("merges", **{name: pa.array(x, pa.int32()) for name, x in zip(("first", "second", "merged"), zip(*merges))})
+        calm = pa.array([lowest_after[merged] > merged for _, _, merged in merges])
+        self._create("merges", **{name: pa.array(x, pa.int32()) for name, x in zip(("first", "second", "merged"), zip(*merges))}, calm=calm)
 
     def _create(self, name: str, **columns: pa.Array) -> None:
         self.db.register("given", pa.table(columns))
@@ -90,8 +135,15 @@ class ByteEncoder:
         out = [self.known.get(s) for s in spelled]
         rest = [i for i, known in enumerate(out) if known is None]
         sizes = np.fromiter((len(spelled[i]) for i in rest), np.int64, len(rest))
+        short, long = np.flatnonzero(sizes < LONG_WORD), np.flatnonzero(sizes >= LONG_WORD)
         # Groups of whole words, so that a step has a bounded number of rows.
-        for group in np.split(np.arange(len(rest)), np.flatnonzero(np.diff(np.cumsum(sizes) // ROWS_AT_ONCE)) + 1):
+        groups = np.split(short, np.flatnonzero(np.diff(np.cumsum(sizes[short]) // ROWS_AT_ONCE)) + 1)
+        for group in [*groups, *long[:, None]]:
+            query = ENCODE_SQL
+            if len(group) == 1 and sizes[group[0]] >= LONG_WORD:
+                longest = next(len(token) for token in self.by_length if token in spelled[rest[group[0]]])
+                self.db.execute(f"SET memory_limit = '{max(MEMORY_MB, MEMORY_MB * sizes[group[0]] // 1_000_000)}MB'")
+                query = ENCODE_LONG_SQL.replace("{longest}", str(longest))
             size = sizes[group]
             tokens = self.of_byte[np.frombuffer(b"".join(spelled[rest[i]] for i in group), np.uint8)]
             ends = np.cumsum(size)
@@ -104,7 +156,7 @@ class ByteEncoder:
                 "next_token": next_token.astype(np.int32),
             })
             self.db.register("letters", letters)
-            found = self.db.sql(ENCODE_SQL).to_arrow_table().combine_chunks()
+            found = self.db.sql(query + DECODE_SQL).to_arrow_table().combine_chunks()
             self.db.unregister("letters")
             ids = found["ids"].combine_chunks()
             flat, bounds = ids.values.to_numpy().astype("<u4"), ids.offsets.to_numpy()

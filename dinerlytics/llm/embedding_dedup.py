@@ -81,8 +81,8 @@ def link_vectors(vectors: DataFrame, cosine: float) -> DataFrame:
         links, joined = np.zeros(len(ids), np.int64), np.arange(len(ids))
         for i, j in linked_pairs(rows[first], rows[second], cosine):
             i, j = first[i], second[j]
-            if first is second:
-                i, j = i[i < j], j[i < j]
+            apart = (ids[i] != ids[j]) & ((i < j) if first is second else True)
+            i, j = i[apart], j[apart]
             links += np.bincount(i, minlength=len(ids)) + np.bincount(j, minlength=len(ids))
             known = np.arange(len(ids))
             joined = smallest_linked(np.concatenate([i, known]), np.concatenate([j, joined]), len(ids))
@@ -98,11 +98,13 @@ def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.98) -> DataFram
     Vectors of equal label and length link when their cosine is at least
     ``cosine``. component_id is the smallest vec_id that links reach; kept
     marks it. Vectors without label, id or direction (null, zero, or with
-    null or non-finite components) link with nothing. Rows that share a vec_id
-    are one vector, whose links add up. Other columns are ignored.
+    null or non-finite components) link with nothing. Repeated rows count once.
+    Rows that share a vec_id but not the vector are one item, which doesn't link
+    with itself; n_links counts the vectors of other items. Other columns are ignored.
     """
     given = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), "embedding", "label")
     usable_rows = given.where(usable(F.col("embedding")) & F.col("label").isNotNull() & F.col("vec_id").isNotNull())
+    usable_rows = usable_rows.distinct()
     links = stored(link_vectors(usable_rows.withColumn("label", F.struct("label", F.size("embedding"))), cosine))
     counted = links.groupBy("vec_id").agg(F.sum("links").alias("n_links"))
     groups = connected_components(links.select("vec_id", "linked_to")).withColumnRenamed("id", "vec_id")

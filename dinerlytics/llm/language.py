@@ -8,7 +8,6 @@ mean log-probability of all its windows.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,7 +22,11 @@ WINDOW = 256
 WIDTHS, FILTERS, EMBEDDED = (2, 3, 4), 16, 8
 WINDOWS_AT_ONCE = 256
 UNKNOWN = "und"
-has_letter = re.compile(r"[^\W\d_]").search
+
+
+def has_letter(text: str) -> bool:
+    """Whether any character is a letter; number signs such as ½ and Ⅷ are none."""
+    return any(map(str.isalpha, text))
 
 
 class ByteNetwork:
@@ -120,7 +123,7 @@ def fit_languages(docs: DataFrame, per_language: int = 1500) -> ByteNetwork:
     length = F.greatest(F.char_length("text") - WINDOW, F.lit(0)) + 1
     passage = F.substring("text", (F.pmod(F.xxhash64("doc_id", F.lit("place")), length) + 1).cast("int"), F.lit(WINDOW))
     drawn = known.where(draw < share).select("lang", passage.alias("passage"), "doc_id").toPandas().sort_values(["doc_id", "lang", "passage"])
-    drawn = drawn[[has_letter(x) is not None for x in drawn["passage"]]]
+    drawn = drawn[[has_letter(x) for x in drawn["passage"]]]
     languages = sorted(counts)
     windows, rows = to_windows(drawn["passage"].tolist())
     return ByteNetwork(languages).fit(windows, np.repeat(drawn["lang"].map(languages.index).to_numpy(int), rows))

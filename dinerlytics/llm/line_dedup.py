@@ -27,12 +27,14 @@ def repeated_runs(docs: DataFrame, min_chars: int = 10) -> DataFrame:
     without such lines are left out.
     """
     chars = lambda x: F.char_length(F.regexp_replace(x, r"(?U)\s+", "")).cast("long")
-    line = F.transform(F.split("text", "\n"), lambda x: F.struct(F.xxhash64(x).alias("name"), chars(x).alias("chars")))
+    # A name and its check have 96 bits together, so that different lines hardly ever pass for equal.
+    names = lambda *x: (F.xxhash64(*x).alias("name"), F.hash(*x).alias("check"))
+    line = F.transform(F.split("text", "\n"), lambda x: F.struct(*names(x), chars(x).alias("chars")))
     lines = docs.select(document_key(), F.posexplode(line).alias("at", "line"))
     suffixes = lines.select("doc", F.col("at").cast("long").alias("at"), "line.*", F.lit(True).alias("short_half"))
     length, found = 1, []
     while True:
-        first = suffixes.groupBy("name").agg(F.min(F.struct("doc", "at")).alias("first"), F.count("*").alias("copies"))
+        first = suffixes.groupBy("name", "check").agg(F.min(F.struct("doc", "at")).alias("first"), F.count("*").alias("copies"))
         # Joined by position, not by name: a very frequent line is no hot key.
         named = suffixes.join(first.select("first.*", "copies"), ["doc", "at"], "left")
         repeated = stored(named.where("copies IS NULL OR copies > 1").withColumn("later", F.col("copies").isNull()).drop("copies"))
@@ -42,9 +44,9 @@ def repeated_runs(docs: DataFrame, min_chars: int = 10) -> DataFrame:
         # If both halves are long enough, they are deleted already.
         found.append(later.where((F.col("chars") >= min_chars) & F.col("short_half")).select("doc", F.col("at").alias("start"), (F.col("at") + length).alias("end")))
         ahead = Window.partitionBy("doc").orderBy("at").rangeBetween(length, length)
-        pairs = repeated.withColumn("next", F.first(F.struct("name", "chars")).over(ahead)).where("next IS NOT NULL")
+        pairs = repeated.withColumn("next", F.first(F.struct("name", "check", "chars")).over(ahead)).where("next IS NOT NULL")
         suffixes = pairs.select(
-            "doc", "at", F.xxhash64("name", "next.name").alias("name"), (F.col("chars") + F.col("next.chars")).alias("chars"),
+            "doc", "at", *names("name", "check", "next.name", "next.check"), (F.col("chars") + F.col("next.chars")).alias("chars"),
             (F.least("chars", "next.chars") < min_chars).alias("short_half"),
         )
         length *= 2

@@ -37,6 +37,16 @@ def test_vector_links_equal_brute_force(vectors):
     assert embedding_dedup.near_duplicate_vectors(df.limit(0)).count() == 0
 
 
+def test_repeated_vectors_do_not_link_with_themselves(spark):
+    rows = [(1, [1.0, 0.0], 1), (1, [1.0, 0.0], 1), (2, [1.0, 0.01], 1), (2, [1.0, 0.01], 1), (3, [0.0, 1.0], 1), (3, [0.0, 1.0], 1), (4, [5.0, 5.0], 1), (4, [5.0, 5.1], 1)]
+    got = embedding_dedup.near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()
+    assert sorted(map(tuple, got)) == sorted([(1, 1, 1, True), (2, 1, 1, False), (3, 0, 3, True), (4, 0, 4, True)] * 2)
+
+
+def test_number_signs_are_no_letters():
+    assert not any(map(language.has_letter, ["", "12 ½ ² Ⅷ _ !", "\n"])) and all(map(language.has_letter, ["1a", "é", "中"]))
+
+
 def test_nearest_equal_brute_force_when_all_are_scanned(vectors):
     df, rows = vectors
     score = rows @ rows.T / np.linalg.norm(rows, axis=1) / np.linalg.norm(rows, axis=1)[:, None]

@@ -58,6 +58,19 @@ def test_byte_encoding_equals_the_library_and_round_trips(docs, empty):
     assert empty.select(byte_bpe.encode_bytes(empty.text, file)).count() == 0
 
 
+def test_long_words_equal_the_library():
+    file = read_vocabulary("byte_bpe_50k.tiktoken")
+    encoder, rng = byte_bpe.ByteEncoder(file), np.random.default_rng(2)
+    ranks = {token: int(np.frombuffer(ids, "<u4")[0]) for token, (ids, _) in encoder.known.items()}
+    library = tiktoken.Encoding("own", pat_str=byte_bpe.SPLIT, mergeable_ranks=ranks, special_tokens={})
+    draw = lambda letters, n: "".join(rng.choice(list(letters), n))
+    # Runs of one letter, few and many letters, syllables, signs and characters of three bytes.
+    words = ["a" * 3001, "-" * 2500, draw("ab", 3000), draw("the and ing".split(), 1500), draw("-=_*", 2000), draw("中文字的是不了人我在", 900), draw("aaaaaaaat", 4000), "x" * 999 + "yz" * 700]
+    ids, decoded = encoder.encode_texts([*words, " ".join(words)])
+    for text, found, data in zip([*words, " ".join(words)], ids, decoded):
+        assert np.frombuffer(found, "<u4").tolist() == library.encode_ordinary(text) and data == text.encode()
+
+
 @pytest.mark.parametrize("limits", [{"tokens": 64}, {"tokens": 50, "segments": 2, "loss_tokens": 30}])
 def test_packing_keeps_every_token_once_within_the_limits(docs, empty, limits):
     vocabulary = read_vocabulary("word_bpe_49k.json")
