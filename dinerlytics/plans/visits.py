@@ -1,11 +1,10 @@
 """Visit fact: bookings joined to their tickets, one row per guest and booking.
 
-Plan shape. Both exports are hash-partitioned once on the booking id; the
-booking side is reduced to one row per (booking, guest) and the ticket side to
-one row per distinct (booking, ticket, discount, spend) inside those
-partitions, so the join and the final (guest, booking) aggregation need no
-further exchange. Booking id 0 (walk-ins) and the excluded guests are filtered
-before the exchange and reach the parquet scan as pushed filters.
+Plan shape. Each export is aggregated before it is joined: bookings to one row
+per (booking, guest), tickets to one row per distinct (booking, ticket, discount,
+spend), both partially before their exchange, so that many versions or copies of
+a row don't meet in one task. Booking id 0 (walk-ins) and the excluded guests are
+filtered first and reach the parquet scan as pushed filters.
 
 Sums of discount and spend run over distinct (booking, guest, discount,
 ticket, spend) rows, so re-sent tickets and booking versions are counted once;
