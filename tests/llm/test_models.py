@@ -23,20 +23,32 @@ def vectors(spark):
     return spark.createDataFrame(given + odd, "vec_id long, embedding array<double>, label int, score string").repartition(3), rows
 
 
-def test_vector_links_equal_brute_force(vectors):
+@pytest.mark.parametrize("block", [embedding_dedup.BLOCK, 9])
+def test_vector_links_equal_brute_force(vectors, block):
     df, rows = vectors
     unit = rows / np.linalg.norm(rows, axis=1)[:, None]
     label = np.arange(400) % 3
     linked = (unit @ unit.T >= 0.98) & (label[:, None] == label)
     linked[395:] = linked[:, 395:] = False
     np.fill_diagonal(linked, False)
-    got = {row["vec_id"]: row for row in embedding_dedup.near_duplicate_vectors(df).collect()}
+    got = {row["vec_id"]: row for row in embedding_dedup.near_duplicate_vectors(df, block=block).collect()}
     assert [got[n]["n_links"] for n in range(400)] == linked.sum(axis=1).tolist()
     assert [got[n]["component_id"] for n in range(400)] == smallest_linked(*np.nonzero(linked), 400).tolist()
     assert all(got[n]["n_links"] == 0 and got[n]["kept"] for n in (500, 501, 502, 503))
     assert embedding_dedup.near_duplicate_vectors(df.limit(0)).count() == 0
 
 
+def test_clustered_vectors_visit_few_cells():
+    rng = np.random.default_rng(4)
+    centres = rng.standard_normal((50, 16))
+    rows = embedding_dedup.unit(np.repeat(centres, 40, axis=0) + rng.standard_normal((2000, 16)) * 0.05)
+    home, visits = embedding_dedup.reachable_cells(rows, np.full(2000, 100), rows[rng.permutation(2000)[:100]], 0.98)
+    a, b = np.nonzero(np.triu(rows @ rows.T >= 0.98, 1))
+    assert np.all((home[a] == home[b]) | visits[a, home[b]] | visits[b, home[a]])
+    at_home = np.bincount(home, minlength=100)
+    assert (at_home * (at_home / 2 + visits.sum(axis=0))).sum() < 0.1 * 2000**2 / 2
+
+
 def test_repeated_vectors_do_not_link_with_themselves(spark):
     rows = [(1, [1.0, 0.0], 1), (1, [1.0, 0.0], 1), (2, [1.0, 0.01], 1), (2, [1.0, 0.01], 1), (3, [0.0, 1.0], 1), (3, [0.0, 1.0], 1), (4, [5.0, 5.0], 1), (4, [5.0, 5.1], 1)]
     got = embedding_dedup.near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()
