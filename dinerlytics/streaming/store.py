@@ -131,6 +131,25 @@ def compact(spark: SparkSession, table: str, partition: str | None = None, key:
         new = f"{table}/{batches[-1].replace('batch=', 'base=')}"
         (writer.partitionBy(partition) if partition else writer).parquet(new)
         _written.add(new)
+    return remove_replaced(spark, table)
+
+
+def replace_rows(df: DataFrame, table: str) -> None:
+    """Puts ``df``, which may be made from the table's own rows, in place of all rows so far, in one step.
+
+    Later batches are added to it. Replaced folders stay until :func:`remove_replaced`.
+    """
+    base, batches = live_folders(df.sparkSession, table)
+    newest = (batches[-1] if batches else base or f"base={0:012d}").partition("=")[2]
+    batch, _, version = newest.partition(".")
+    new = f"{table}/base={batch}.{int(version or 0) + 1:06d}"
+    rows = df if "batch" in df.columns else df.withColumn("batch", F.lit(int(batch)).cast("long"))
+    rows.write.mode("overwrite").parquet(new)
+    _written.add(new)
+
+
+def remove_replaced(spark: SparkSession, table: str) -> list[str]:
+    """Removes the folders that readers have left for newer ones, if this process wrote them; returns the others."""
     base, batches = live_folders(spark, table)
     left = []
     for name in _folders(spark, table, "batch=") + _folders(spark, table, "base="):
