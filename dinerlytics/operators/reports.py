@@ -87,6 +87,21 @@ def ranked_values(counts: DataFrame, by: Sequence[str] = (), ranges: int = VALUE
     return joined.withColumn("_before", F.col("_before") + F.col("_lower")).drop("_range", "_lower")
 
 
+def positions(df: DataFrame, by: Sequence[str], order: Sequence[Column]) -> DataFrame:
+    """``df`` with ``position``, each row's number (from 1) within its group in the given order, which leaves no ties.
+
+    The rows are cut into ranges of that order. A range counts its own rows and
+    adds those of the ranges before it, so no task orders a large group.
+    """
+    ranged = checkpointed(df.repartitionByRange(*[F.col(c) for c in by], *order).withColumn("_range", F.spark_partition_id()))
+    lower = Window.partitionBy(*by).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = ranged.groupBy(*by, "_range").agg(F.count("*").alias("_rows"))
+    before = sizes.select(*by, "_range", F.coalesce(F.sum("_rows").over(lower), F.lit(0)).alias("_lower"))
+    within = F.row_number().over(Window.partitionBy(*by, "_range").orderBy(*order))
+    numbered = null_safe_join(ranged.withColumn("_within", within), before, [*by, "_range"])
+    return numbered.withColumn("position", F.col("_lower") + F.col("_within")).select(*df.columns, "position")
+
+
 def percentile_at(p: float) -> Column:
     """Aggregate over :func:`ranked_values`: the exact percentile, linear between neighbouring ranks."""
     rank = F.lit(p) * (F.col("_n") - 1)

@@ -9,11 +9,11 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dinerlytics.operators.profile import column_profile, duplicate_rows, labelled_bins, null_counts, numeric_summary
-from dinerlytics.operators.reports import pct
+from dinerlytics.operators.reports import pct, positions
 from dinerlytics.sources.tables import read_raw, typed_items, typed_pos
 from dinerlytics.plans.guests import ITEM_LINES_CTE
 
@@ -67,11 +67,11 @@ def party_size_histogram(reservations: DataFrame) -> DataFrame:
 
 
 def distributions(df: DataFrame, table_name: str, texts, widths: dict[str, float]) -> DataFrame:
-    """Rows per value of text columns and per bin of number columns, ranked by number of rows.
+    """Rows per value of text columns and per bin of number columns.
 
     A bin starts at the largest multiple of its column's width not above the
     number. Missing and empty texts are values of their own. The table is read
-    once for all columns; ranks run over one row per value.
+    once for all columns.
     """
     def cell(column: str, value=F.lit(None), bin_start=F.lit(None)):
         return F.struct(
@@ -82,22 +82,17 @@ def distributions(df: DataFrame, table_name: str, texts, widths: dict[str, float
     cells += [cell(c, bin_start=F.floor(F.col(c) / width) * width) for c, width in widths.items()]
     counts = df.select(F.explode(F.array(*cells)).alias("cell")).select("cell.*")
     counts = counts.groupBy("column_name", "value", "bin_start").agg(F.count(F.lit(1)).alias("n"))
-    order = Window.partitionBy("column_name").orderBy(F.desc("n"), F.asc_nulls_last("value"), F.asc_nulls_last("bin_start"))
-    return counts.select(
-        F.lit(table_name).alias("table_name"),
-        "column_name",
-        F.row_number().over(order).cast("long").alias("position"),
-        "value",
-        "bin_start",
-        "n",
-        (F.lit(100.0) * F.col("n") / df.select(F.count(F.lit(1))).scalar()).alias("percent"),
-    )
+    percent = F.lit(100.0) * F.col("n") / df.select(F.count(F.lit(1))).scalar()
+    return counts.select(F.lit(table_name).alias("table_name"), "column_name", "value", "bin_start", "n", percent.alias("percent"))
 
 
 def distribution_report(tables: dict[str, DataFrame]) -> DataFrame:
-    """:func:`distributions` of the exports' columns in one sorted listing."""
+    """:func:`distributions` of the exports' columns in one sorted listing, each column's most frequent values first."""
     parts = [distributions(df, name, REPORT_TEXTS[name], REPORT_NUMBERS[name]) for name, df in tables.items()]
-    return reduce(DataFrame.unionByName, parts).orderBy("table_name", "column_name", "position")
+    order = [F.desc("n"), F.asc_nulls_last("value"), F.asc_nulls_last("bin_start")]
+    ranked = positions(reduce(DataFrame.unionByName, parts), ["table_name", "column_name"], order)
+    listed = ranked.select("table_name", "column_name", "position", "value", "bin_start", "n", "percent")
+    return listed.orderBy("table_name", "column_name", "position")
 
 
 def party_bins(reservations: DataFrame, breaks=PARTY_BREAKS) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from dinerlytics.functions.time import epoch_to_ts
 from dinerlytics.plans.guests import user_view
-from dinerlytics.plans.visits import BOOKING, GUEST
+from dinerlytics.plans.visits import BOOKING, GUEST, guest_bookings
 from dinerlytics.sources.tables import POS_SCHEMA, read_raw, typed_items
 from dinerlytics.streaming.store import batch_path, current, read_batches, write_batch
 
@@ -53,12 +53,14 @@ def merge_days(
     Tickets of a day that was merged before are stored again; the view counts
     repeated tickets once.
     """
-    new = pos.filter(arrival_day(pos).isin(days))
+    # The range of seconds lets the scan skip files and row groups of other days.
+    first, last = ((day - dt.date(1970, 1, 1)).days * 86400 for day in (min(days), max(days)))
+    new = pos.filter(F.col("created_on_utc").between(first, last + 86399) & arrival_day(pos).isin(days))
     write_batch(new, f"{state_dir}/tickets", merge_id)
     stored = read_batches(spark, f"{state_dir}/tickets", None).filter(F.col("batch") <= merge_id)
     stored = stored.select(*POS_SCHEMA.fieldNames())
     touched = new.filter(F.col(BOOKING) != 0).select(BOOKING).distinct()
-    guests = reservations.join(touched, BOOKING, "left_semi").select(GUEST).distinct()
+    guests = guest_bookings(reservations).join(touched, BOOKING, "left_semi").select(GUEST).distinct()
     their = reservations.join(guests, GUEST, "left_semi")
     bookings = their.select(BOOKING).distinct()
     view = user_view(their, stored.join(bookings, BOOKING, "left_semi"), items.join(bookings, BOOKING, "left_semi"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from dinerlytics.functions.text import clean_name, parse_decimal
 from dinerlytics.operators.profile import column_profile, duplicate_rows, labelled_bins, null_counts
-from dinerlytics.operators.reports import box_stats, count_ratio, percentile_of, top_n_ties
+from dinerlytics.operators.reports import box_stats, count_ratio, percentile_of, positions, top_n_ties
 from dinerlytics.operators.stats import corr_pairs, greedy_correlated, near_zero_var
 from dinerlytics.operators.versions import latest_version, merge_latest
 from dinerlytics.plans.quality import orphan_item_lines
@@ -152,3 +152,12 @@ def test_orphan_lines_name_each_missing_ticket_once(spark):
     )
     got = sorted((r["loyalty_visit_item_id"], r["ref"]) for r in orphan_item_lines(pos, typed_items(items)).collect())
     assert got == [(8, 2), (8, 3)]
+
+
+def test_positions_run_on_over_ranges(spark):
+    rows = [(None if n % 3 else "g", n * 7 % 500) for n in range(500)]
+    df = spark.createDataFrame(rows, "g string, v int").repartition(5)
+    found = positions(df, ["g"], [F.desc("v")]).collect()
+    for group in (None, "g"):
+        values = sorted((v for g, v in rows if g == group), reverse=True)
+        assert sorted((r["position"], r["v"]) for r in found if r["g"] == group) == list(enumerate(values, 1))
