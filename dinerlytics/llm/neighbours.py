@@ -3,7 +3,9 @@
 Both halves of a vector are quantised by a codebook of their own, so that a few
 centroids divide the vectors into many cells. A query visits the cells by the
 summed distance of its halves to their two centroids, until they hold the share
-of vectors to be scanned, and ranks these by their exact cosine.
+of vectors to be scanned, and ranks these by their exact cosine. How large that
+share must be is measured on a sample: small for vectors in clusters, large for
+evenly spread ones.
 """
 
 from __future__ import annotations
@@ -57,14 +59,37 @@ def visit_cells(first: np.ndarray, second: np.ndarray, counts: np.ndarray, wante
             heapq.heappush(heap, (first[by_first[a + 1]] + second[j], a + 1, 0))
 
 
+def needed_share(rows: np.ndarray, books: list[np.ndarray], k: int, recall: float, queries: int = 500) -> float:
+    """The share of ``rows``, unit vectors in random order, that a query must scan to find this share of its ``k`` nearest.
+
+    Up to ``queries`` of the rows serve as queries and are compared with all others.
+    """
+    k = min(k, len(rows) - 1)
+    if k < 1:
+        return 1.0
+    half = rows.shape[1] // 2
+    near = [distances(part, book) for part, book in zip((rows[:, :half], rows[:, half:]), books)]
+    first, second = (d.argmin(axis=1) for d in near)
+    shares = []
+    for query in range(min(queries, len(rows))):
+        cosines = rows @ rows[query]
+        cosines[query] = -np.inf
+        visited = near[0][query, first] + near[1][query, second]
+        wanted = visited[np.argpartition(-cosines, k - 1)[:k]]
+        shares.append(np.searchsorted(np.sort(visited), wanted, side="right") / len(rows))
+    return float(np.quantile(np.concatenate(shares), recall, method="higher"))
+
+
 def nearest(
-    vectors: DataFrame, queries: DataFrame, k: int = 5, *, scanned: float = 0.5, centroids: int = 64, sample: int = 20_000
+    vectors: DataFrame, queries: DataFrame, k: int = 5, *, recall: float = 0.95, scanned: float | None = None, centroids: int = 64, sample: int = 20_000
 ) -> DataFrame:
     """query_id, rank, vec_id and score (cosine) of the ``k`` vectors nearest to each query, ties to the smaller vec_id.
 
     Both tables have vec_id and embedding of one length; a query's own vec_id
-    is no candidate. Each query scans at least the share ``scanned`` of all
-    vectors, and in small tables at least ``k`` besides its own. Codebooks of ``centroids`` per half are
+    is no candidate. About the share ``recall`` of the nearest vectors is found, if
+    queries are spread like the vectors. Each query scans at least the share
+    ``scanned`` of all vectors (by default what ``recall`` needs in the sample), and
+    in small tables at least ``k`` besides its own. Codebooks of ``centroids`` per half are
     fitted on ``sample`` vectors at most, chosen by a hash of their ids.
     Vectors without direction (null, zero, or with null or non-finite
     components) or id take no part, and repeated rows count once for each.
@@ -79,6 +104,7 @@ def nearest(
     known = unit(matrix(drawn))
     half = known.shape[1] // 2
     books = [fit_codebook(part, centroids) for part in (known[:, :half], known[:, half:])]
+    share = needed_share(known, books, k, recall) if scanned is None else scanned
     to_centres = lambda rows: [distances(part, book) for part, book in zip((rows[:, :half], rows[:, half:]), books)]
 
     @F.arrow_udf("struct<i int, j int>")
@@ -100,7 +126,7 @@ def nearest(
             at, first, second = [], [], []
             for row, (a, b) in enumerate(zip(*to_centres(unit(matrix(batch["embedding"]))))):
                 columns: dict[int, list[int]] = {}
-                for i, j in visit_cells(a, b, counts, max(scanned * counts.sum(), k + 1)):
+                for i, j in visit_cells(a, b, counts, max(share * counts.sum(), k + 1)):
                     columns.setdefault(i, []).append(j)
                 at += [row] * len(columns)
                 first += columns

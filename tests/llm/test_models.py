@@ -71,6 +71,24 @@ def test_nearest_equal_brute_force_when_all_are_scanned(vectors):
     assert neighbours.nearest(df.limit(0), df).count() == 0
 
 
+def test_recall_of_nearest_and_what_it_takes(spark):
+    rng = np.random.default_rng(12)
+    even = rng.standard_normal((3000, 16))
+    clustered = np.repeat(rng.standard_normal((60, 16)), 50, axis=0) + rng.standard_normal((3000, 16)) * 0.1
+    shares = []
+    for rows in (even, clustered[rng.permutation(3000)]):
+        unit = embedding_dedup.unit(rows)
+        df = spark.createDataFrame(list(enumerate(rows.tolist())), "vec_id long, embedding array<double>")
+        found = {(row["query_id"], row["vec_id"]) for row in neighbours.nearest(df, df.where("vec_id % 10 = 0")).collect()}
+        cosines = unit @ unit.T
+        np.fill_diagonal(cosines, -1)
+        want = {(query, int(n)) for query in range(0, 3000, 10) for n in np.argsort(-cosines[query])[:5]}
+        assert len(found) == len(want) and len(found & want) >= 0.9 * len(want)
+        books = [neighbours.fit_codebook(part, 64) for part in (unit[:, :8], unit[:, 8:])]
+        shares.append(neighbours.needed_share(unit, books, 5, 0.95))
+    assert shares[1] < shares[0] / 2
+
+
 def test_nearest_of_a_small_table_are_all_others(spark):
     rows = np.random.default_rng(8).normal(size=(6, 8)).tolist()
     df = spark.createDataFrame(list(enumerate(rows)), "vec_id long, embedding array<double>")
