@@ -3,6 +3,7 @@
 import math
 import os
 import random
+import re
 
 import numpy as np
 import pandas as pd
@@ -13,11 +14,16 @@ from dinerlytics.operators.profile import column_profile, duplicate_rows, labell
 from dinerlytics.operators.reports import box_stats, count_ratio, percentile_of, positions, top_n_ties
 from dinerlytics.operators.stats import corr_pairs, greedy_correlated, near_zero_var
 from dinerlytics.operators.versions import latest_version, merge_latest
-from dinerlytics.plans.quality import orphan_item_lines
+from dinerlytics.plans.quality import approx_distinct_guests, orphan_item_lines
 from dinerlytics.sources.tables import typed_items
 from tests.rows import frames, item, ticket
 
 
+def aggregations(df):
+    """(grouping columns, functions) of each aggregation in the plan."""
+    return re.findall(r"Aggregate\(keys=\[(.*?)\], functions=\[(.*)\]", df.select("*")._jdf.queryExecution().executedPlan().toString())
+
+
 def test_parse_decimal_and_names(spark):
     vals = ["12.50", "12.5", " 12.50 ", "", "NA", None, "-1", "0.5", "1e5", "abc", ".5"]
     df = spark.createDataFrame([(v,) for v in vals], "s string")
@@ -161,3 +167,12 @@ def test_positions_run_on_over_ranges(spark):
     for group in (None, "g"):
         values = sorted((v for g, v in rows if g == group), reverse=True)
         assert sorted((r["position"], r["v"]) for r in found if r["g"] == group) == list(enumerate(values, 1))
+
+
+def test_walk_in_lines_meet_in_no_task(spark):
+    tickets = [ticket(1, 10, "2016-05-01 19:00"), ticket(2, 0, "2016-05-01 19:00"), ticket(3, 11, "2016-05-01 19:00")]
+    _, pos, items = frames(spark, tickets=tickets, items=[item(n, 2, 0, "Food", "5") for n in range(50)] + [item(99, 1, 10, "Food", "5")])
+    found = orphan_item_lines(pos, typed_items(items))
+    assert [tuple(r) for r in found.collect()] == [("booking_without_lines", None, 11)]
+    # Bookings of tickets and of lines are both made distinct before they meet, each in two steps.
+    assert sum(keys.startswith("loyalty_reservation_id") for keys, _ in aggregations(found)) == 4
