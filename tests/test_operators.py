@@ -176,3 +176,11 @@ def test_walk_in_lines_meet_in_no_task(spark):
     assert [tuple(r) for r in found.collect()] == [("booking_without_lines", None, 11)]
     # Bookings of tickets and of lines are both made distinct before they meet, each in two steps.
     assert sum(keys.startswith("loyalty_reservation_id") for keys, _ in aggregations(found)) == 4
+
+
+def test_tickets_carry_no_sketch_of_guests(spark):
+    tickets = [ticket(n % 7, 1, "2016-05-01 19:00", uid=1 + n % 3) for n in range(20)] + [ticket(9, 1, "2016-06-01 19:00", uid=5)]
+    _, pos, _ = frames(spark, tickets=tickets + [ticket(8, 1, "2016-07-01 19:00", uid=0)])
+    found = approx_distinct_guests(pos)
+    assert sorted((r["month"].month, r["guests"], r["tickets"]) for r in found.collect()) == [(5, 3, 7), (6, 1, 1)]
+    assert not any("loyalty_visit_id" in keys and "approx_count_distinct" in functions for keys, functions in aggregations(found))
