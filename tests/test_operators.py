@@ -184,3 +184,11 @@ def test_tickets_carry_no_sketch_of_guests(spark):
     found = approx_distinct_guests(pos)
     assert sorted((r["month"].month, r["guests"], r["tickets"]) for r in found.collect()) == [(5, 3, 7), (6, 1, 1)]
     assert not any("loyalty_visit_id" in keys and "approx_count_distinct" in functions for keys, functions in aggregations(found))
+
+
+def test_profile_counts_one_column_at_a_time(spark):
+    df = spark.createDataFrame([(1, "a", 0.5), (1, None, 0.5), (2, "b", None), (2, "b", float("nan"))], "i int, t string, d double")
+    found = column_profile(df, "made_up")
+    got = {r["column_name"]: (r["non_null"], r["distinct_count"], r["min_value"], r["top_value"], r["top_count"]) for r in found.collect()}
+    assert got == {"i": (4, 2, "1", "1", 2), "t": (3, 2, "a", "b", 2), "d": (2, 1, "0.5", "0.5", 2)}
+    assert not any("," in keys for keys, _ in aggregations(found))
