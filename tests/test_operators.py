@@ -192,3 +192,10 @@ def test_profile_counts_one_column_at_a_time(spark):
     got = {r["column_name"]: (r["non_null"], r["distinct_count"], r["min_value"], r["top_value"], r["top_count"]) for r in found.collect()}
     assert got == {"i": (4, 2, "1", "1", 2), "t": (3, 2, "a", "b", 2), "d": (2, 1, "0.5", "0.5", 2)}
     assert not any("," in keys for keys, _ in aggregations(found))
+
+
+def test_repeated_rows_are_found_without_keeping_whole_rows(spark):
+    rows = [("a", None, 0.0), (None, "a", 0.0), ("a", None, -0.0), ("a", "a", None), ("a", "a", None), ("aa", "", None)]
+    found = duplicate_rows(spark.createDataFrame(rows, "wide string, text string, d double"), "made_up")
+    assert [tuple(r) for r in found.collect()] == [("made_up", 6, 4, 2)]
+    assert not any("wide" in keys for keys, _ in aggregations(found))
