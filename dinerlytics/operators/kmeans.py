@@ -32,6 +32,22 @@ def _distances(x: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return np.stack([((x - centre) ** 2).sum(axis=1) for centre in centres], axis=1)
 
 
+def _nearest(x: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each point's nearest centre and the squared distance to it.
+
+    Matrix products find it; where their rounding could decide between centres, differences do.
+    """
+    lengths = (centres**2).sum(axis=1)
+    rough = lengths - 2 * (x @ centres.T)
+    own = rough.argmin(axis=1)
+    doubt = 1e-12 * (np.einsum("ij,ij->i", x, x) + lengths.max())
+    close = (rough <= (rough[np.arange(len(x)), own] + doubt)[:, None]).sum(axis=1) > 1
+    if close.any():
+        own[close] = _distances(x[close], centres).argmin(axis=1)
+    apart = x - centres[own]
+    return own, np.einsum("ij,ij->i", apart, apart)
+
+
 def start_centres(points: DataFrame, key: str, ks: Sequence[int], seed: int) -> Centres:
     """For each k, centres picked far apart from among at most START_POINTS points, the same for equal data and seed.
 
@@ -60,10 +76,10 @@ def _round(points: DataFrame, centres: Centres) -> dict[int, tuple[np.ndarray, n
         for batch in batches:
             x = _values(batch)
             for k, c in centres.items():
-                distances = _distances(x, c)
-                own = distances.argmin(axis=1)
-                rows = np.column_stack([np.ones(len(x)), distances[np.arange(len(x)), own], x])
-                np.add.at(totals[k], own, rows)
+                own, distances = _nearest(x, c)
+                totals[k][:, 0] += np.bincount(own, minlength=len(c))
+                totals[k][:, 1] += np.bincount(own, distances, len(c))
+                totals[k][:, 2:] += (own == np.arange(len(c))[:, None]).astype(float) @ x
         for k, total in totals.items():
             at = np.arange(total.size)
             yield pa.RecordBatch.from_arrays([pa.array(np.full(len(at), k)), pa.array(at), pa.array(total.ravel())], ["k", "at", "value"])
@@ -150,7 +166,7 @@ def nearest_centre(points: DataFrame, key: str, centres: np.ndarray) -> DataFram
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            own = _distances(_values(batch), centres).argmin(axis=1) + 1
+            own = _nearest(_values(batch), centres)[0] + 1
             yield pa.RecordBatch.from_arrays([batch[key], pa.array(own.astype(np.int32))], [key, "cluster_number"])
 
     return points.select(key, "x").mapInArrow(assign, f"{key} {dict(points.dtypes)[key]}, cluster_number int")

@@ -16,6 +16,16 @@ def points_of(spark, x):
     return rows.repartition(3, "loyalty_user_id").checkpoint()
 
 
+def test_nearest_centre_is_that_of_the_differences():
+    rng = np.random.default_rng(3)
+    x = 1e4 + np.round(rng.normal(size=(500, 6)), 1)
+    centres = np.concatenate([x[:4], x[:4] + 1e-6, x[:1]])  # far from 0, close together, one of them twice
+    own, distances = kmeans._nearest(x, centres)
+    apart = ((x[:, None] - centres) ** 2).sum(axis=2)
+    assert (own == apart.argmin(axis=1)).all()
+    np.testing.assert_allclose(distances, apart.min(axis=1), rtol=1e-12)
+
+
 def test_single_moves_improve_on_resting_centres(spark):
     # Each point is nearest to its own centre, yet moving 2 to the right-hand pair pays.
     x = np.array([[0.0], [2.0], [4.4], [4.6], [4.5], [4.5]])
