@@ -1,5 +1,6 @@
 """Rerun and late-data behaviour of the jobs that keep tables, and corner cases of the views, on made-up rows."""
 
+import datetime as dt
 import os
 
 from dinerlytics.plans import explore, guests, refresh, segments
@@ -65,3 +66,16 @@ def test_listings_are_sorted(spark):
     assert [x["server_name"] for x in explore.server_totals(p).collect()] == ["Bob", "Cy", "Ann"]
     assert [x["server_name"] for x in explore.booked_server_totals(r).collect()] == ["Bob", "Ann"]
     assert [x["party_size"] for x in explore.party_size_histogram(r).collect()] == [4, 2]
+
+
+def test_a_backlog_lays_out_each_merges_visits_as_of_that_merge(spark, scratch):
+    days = [dt.date(2016, 3, n) for n in (1, 2, 3)]
+    bookings = [booking(1, 11, "2016-03-01 19:00"), booking(2, 12, "2016-03-02 19:00"), booking(3, 11, "2016-03-03 19:00")]
+    tickets = [ticket(100 + n, n, f"2016-03-0{n} 19:00", spend=10.0 * n) for n in (1, 2, 3)]
+    tickets += [ticket(111, 1, "2016-03-01 19:00", spend=5.0, created="2016-03-03 09:00"), ticket(112, 0, "2016-03-04 19:00")]
+    r, p, i = frames(spark, bookings, tickets, [item(1, 101, 1, "Food", "5.00")])
+    laid_out = incremental.visits_by_merge(spark, r, p, typed_items(i), {n: [day] for n, day in enumerate(days)}, scratch)
+    got = {tuple(x) for x in laid_out.select("merge_id", "loyalty_reservation_id", "spend", "Food_spend").collect()}
+    assert got == {(0, 1, 10.0, 5.0), (1, 2, 20.0, None), (2, 1, 15.0, 5.0), (2, 3, 30.0, None)}
+    walk_ins = incremental.visits_by_merge(spark, r, p, typed_items(i), {3: [dt.date(2016, 3, 4)]}, scratch)
+    assert walk_ins.isEmpty()
