@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dinerlytics.plans import segments
-from dinerlytics.plans.guests import guest_ordered, reservation_view_from_rows, user_view_from_rows
+from dinerlytics.plans.guests import PIVOTED, guest_ordered, reservation_view_from_rows, user_view_from_rows
 from dinerlytics.plans.visits import FACT_COLUMNS, visit_rows, with_fact_columns
 from dinerlytics.session import new_run_dir
 from dinerlytics.sources.tables import (
@@ -79,11 +79,11 @@ def views_from_csv(spark: SparkSession, reservations: str, pos: str, items: Sequ
 
     ``items`` are the yearly extracts of ticket lines, in any order. The exports
     are stored as parquet first, since several steps read them and a CSV file
-    can't be read in parts.
+    can't be read in parts; of the ticket lines, only the columns that the views use.
     """
     raw_r = _step(spark, f"{out_dir}/reservations", lambda: read_csv_table(spark, reservations, "reservations"), resume=False)
     raw_p = _step(spark, f"{out_dir}/pos", lambda: read_csv_table(spark, pos, "pos"), resume=False)
-    lines = _step(spark, f"{out_dir}/pos_items", lambda: typed_items(read_csv_table(spark, items, "pos_items")), resume=False)
+    lines = _step(spark, f"{out_dir}/pos_items", lambda: typed_items(read_csv_table(spark, items, "pos_items")).select(*PIVOTED), resume=False)
     rows = guest_ordered(visit_rows(raw_r, raw_p))
     write_table(user_view_from_rows(rows, raw_r, lines), f"{out_dir}/user_view", "csv")
     view = reservation_view_from_rows(rows, lines)

@@ -44,3 +44,5 @@ def test_views_do_not_depend_on_item_files(spark, scratch):
         assert rows(refresh.views_from_csv(spark, *paths, order, f"{scratch}/out{number}")) == want
     text = spark.read.text(f"{scratch}/out0/user_view").first()[0]
     assert text.startswith("loyalty_user_id,num_of_repeats")
+    # The stored copy of the ticket lines holds only what the views are made from.
+    assert spark.read.parquet(f"{scratch}/out0/pos_items").columns == list(guests.PIVOTED)
