@@ -118,3 +118,19 @@ def test_small_spread_around_a_large_mean_still_correlates(spark):
     pdf = pd.DataFrame({"a": 1e6 + x, "b": -x, "c": 7.0})
     r = {(p["a"], p["b"]): p["r"] for p in corr_pairs(spark.createDataFrame(pdf), ["a", "b", "c"]).collect()}
     assert abs(r["a", "b"] + 1) < 1e-6 and r["a", "c"] is None and r["b", "c"] is None
+
+
+def test_forest_reads_its_rows_once(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def counted(value):
+        reads.add(1)
+        return value
+
+    rows = spark.range(40).select(
+        F.col("id").alias("loyalty_user_id"), (F.col("id") % 2).cast("double").alias("label"),
+        counted(F.col("id").cast("double")).alias("spend"), F.lit("Ann").alias("server"),
+    )
+    repeat_model.fit_repeat_model(rows, ["spend"], ["server"])
+    assert reads.value == 40
