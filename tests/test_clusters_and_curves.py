@@ -110,3 +110,15 @@ def test_out_of_bag_votes(spark):
     for actual, rows in errors.groupby("actual"):
         own = judged[judged.actual == actual]
         assert abs(rows.class_error - (own.predicted != actual).mean()).max() < 1e-12 and rows.n.sum() == len(own)
+
+
+def test_more_trees_take_no_more_readings(spark):
+    frame = pd.DataFrame({"loyalty_user_id": range(60), "spend": np.arange(60.0), "server": "Ann"})
+    frame["has_repeated"], frame["label"] = np.where(frame.spend > 30, "yes", "no"), (frame.spend > 30).astype(float)
+    rows, context, jobs = spark.createDataFrame(frame).checkpoint(), spark.sparkContext, []
+    for trees in (2, 9):
+        context.setJobGroup(f"{trees} trees", "")
+        repeat_model.out_of_bag(rows, ["spend"], ["server"], trees).collect()
+        jobs.append(len(context.statusTracker().getJobIdsForGroup(f"{trees} trees")))
+    context.setLocalProperty("spark.jobGroup.id", None)
+    assert jobs[0] == jobs[1] > 0
