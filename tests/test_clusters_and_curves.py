@@ -55,6 +55,25 @@ def test_no_single_move_helps_afterwards(spark):
                     assert sum_of_squares(x, other) >= new_within - 1e-9
 
 
+def test_centres_rest_after_few_readings(spark, monkeypatch):
+    monkeypatch.setattr(kmeans, "NEAR_POINTS", 300, raising=False)
+    x = np.random.default_rng(4).random((4000, 2))
+    plain, rounds, moved = x[:6], 0, True
+    while moved:
+        own = ((x[:, None] - plain) ** 2).sum(axis=2).argmin(axis=1)
+        new = np.array([x[own == c].mean(axis=0) for c in range(6)])
+        plain, rounds, moved = new, rounds + 1, np.abs(new - plain).max() > 1e-12
+    points, context = points_of(spark, x), spark.sparkContext
+    context.setJobGroup("resting centres", "")
+    ((centres, sizes, within),) = kmeans.rest_centres(points, {6: x[:6]}).values()
+    readings = len(context.statusTracker().getJobIdsForGroup("resting centres"))
+    context.setLocalProperty("spark.jobGroup.id", None)
+    own = ((x[:, None] - centres) ** 2).sum(axis=2).argmin(axis=1)
+    assert np.abs(centres - [x[own == c].mean(axis=0) for c in range(6)]).max() < 1e-9
+    assert sizes.tolist() == np.bincount(own).tolist() and abs(within - sum_of_squares(x, own)) < 1e-9
+    assert 0 < readings < rounds / 2, (readings, rounds)
+
+
 def test_equal_points_give_fewer_clusters(spark):
     points = points_of(spark, np.array([[1.0, 2.0]] * 5 + [[3.0, 4.0]]))
     ((centres, sizes, within),) = kmeans.rest_centres(points, kmeans.start_centres(points, "loyalty_user_id", [4], 1)).values()
